@@ -211,3 +211,29 @@ def sales_vs_expenses_by_branch(t: Tables, start: DateLike, end: DateLike) -> Da
         "despesas",
         money4(F.col("vendas") - F.col("despesas")).alias("resultado"),
     )
+
+
+ARM_ROW_COLUMNS = ["cgc", "FILIAL", "CONTACX", "DESCRICAO", "data", "valor"]
+CARD_ARM = "cartao"
+
+
+def expense_arm_rows(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = None) -> DataFrame:
+    """The rows of all three arms in one table, each tagged with its arm."""
+    return (
+        cash_rows(t, start, end, tax_id).select(*ARM_ROW_COLUMNS, F.lit("caixa").alias("arm"))
+        .unionByName(card_fee_rows(t, start, end, tax_id).select(*ARM_ROW_COLUMNS, F.lit(CARD_ARM).alias("arm")))
+        .unionByName(bank_rows(t, start, end, tax_id).select(*ARM_ROW_COLUMNS, F.lit("banco").alias("arm")))
+    )
+
+
+def arm_totals(arm_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Subtotal per arm and key: one aggregation for all three arms."""
+    if "mes" in extra:
+        arm_rows = arm_rows.withColumn("mes", month_start("data"))
+    return arm_rows.groupBy("cgc", *extra, *EXPENSE_KEY[1:], "arm").agg(F.sum("valor").alias("TOTAL"))
+
+
+def consolidate_arm_totals(totals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Drops non-positive card-fee subtotals, then adds the arms per key."""
+    kept = totals.where((F.col("arm") != CARD_ARM) | (F.col("TOTAL") > 0))
+    return kept.groupBy("cgc", *extra, *EXPENSE_KEY[1:]).agg(money4(F.sum("TOTAL")).alias("TOTAL"))

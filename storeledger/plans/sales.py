@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from storeledger.functions.codes import code, exact_ratio2, is_flag, money4, month_start, round2
 from storeledger.functions.formats import brl, count_text, tender_text
@@ -44,6 +45,29 @@ SUMMARY_COLUMNS = [
     "VALOR_CREDITOAPROVEITADO",
 ]
 
+MONEY2 = DecimalType(38, 2)
+COUNT = LongType()
+SUMMARY_SCHEMA = StructType(
+    [
+        StructField("TEXTO_FILIAL", StringType()),
+        StructField("VALOR_TOTALVENDAS", MONEY2),
+        StructField("DATA_DATAINICIAL", DateType()),
+        StructField("DATA_DATAFINAL", DateType()),
+        StructField("TEXTO_QUANTIDADEVENDAS", COUNT),
+        StructField("VALOR_TRANSFERENCIA", MONEY2),
+        StructField("TEXTO_QUANTTRANSFERENCIA", COUNT),
+        StructField("VALOR_VENDASFILIAL", MONEY2),
+        StructField("VALOR_TICKETMEDIO", MONEY2),
+        StructField("VALOR_VENDADINHEIRO", MONEY2),
+        StructField("VALOR_VENDACHEQUE", MONEY2),
+        StructField("VALOR_VENDARECEBER", MONEY2),
+        StructField("VALOR_VENDATEF", MONEY2),
+        StructField("VALOR_VENDAPOS", MONEY2),
+        StructField("VALOR_CREDITOAPROVEITADO", MONEY2),
+    ]
+)
+assert [f.name for f in SUMMARY_SCHEMA.fields] == SUMMARY_COLUMNS
+
 # Payment methods of the payment chart, in display order, with the summary column each shows.
 TENDERS = [
     ("Dinheiro", "VALOR_VENDADINHEIRO"),
