@@ -51,7 +51,7 @@ def _branch_names(filiais: DataFrame, tax_id: str | None, blank_for_null: bool =
 def cash_rows(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = None) -> DataFrame:
     """Hand-entered cash-ledger entries of the period on reportable debit accounts."""
     entries = t.movimen.where(is_flag("lancavulso") & in_period("dt_movimento", start, end)).select(
-        "codempresa", code("contacx").alias("conta"), "dt_movimento", F.col("valormov").alias("valor")
+        "codempresa", code("contacx").alias("conta"), "dt_movimento", F.col("valormov").alias("valor"), "historico"
     )
     return (
         entries.join(_branch_names(t.filiais, tax_id), "codempresa")
@@ -82,6 +82,7 @@ def bank_rows(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = No
         code("cc").alias("conta"),
         F.col("datamov").alias("data"),
         F.col("valormov").alias("valor"),
+        "historico",
     )
     return entries.join(_branch_names(t.filiais, tax_id, blank_for_null=True), "codempresa").join(
         _accounts(t.pcontas, True), "conta"
