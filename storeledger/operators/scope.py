@@ -42,3 +42,35 @@ def branches_in(filiais: DataFrame, tax_ids: Iterable[str], blank_for_null: bool
     """Branches whose (trimmed) tax ID is one of ``tax_ids``."""
     wanted = sorted({trim_tax_id(t) for t in tax_ids})
     return branches(filiais, blank_for_null=blank_for_null).where(F.col("cgc").isin(wanted))
+
+
+def branch_codes(filiais: DataFrame, tax_id: str) -> list[int]:
+    """The codes of the branches of one tax ID (a NULL tax ID read as ``''``).
+
+    A tax ID covers a handful of branches, so the list is tiny; it lets a one-tax-ID report
+    filter the fact tables on a literal that reaches the Parquet scan.
+    """
+    rows = branches(filiais, tax_id, blank_for_null=True).select("codempresa").distinct().collect()
+    return sorted(r.codempresa for r in rows)
+
+
+# Fact tables and the column holding their branch code.  Customer credits are left out:
+# a settlement matches credits booked in any branch.
+BRANCH_COLUMN = {
+    "pedidoc": "codempresa",
+    "pedidoi": "codempresa",
+    "encefat": "codempresa",
+    "docurec": "codempresa",
+    "movimen": "codempresa",
+    "moviban": "codempresaorigem",
+}
+
+
+def for_tax_id(t, tax_id: str):
+    """The tables with every fact table cut to the branches of one tax ID.
+
+    The reports would select those branches through their branch join anyway; the
+    literal filter lets the scans skip the other branches' files and row groups.
+    """
+    codes = branch_codes(t.filiais, tax_id)
+    return t.replace(**{name: t[name].where(F.col(column).isin(codes)) for name, column in BRANCH_COLUMN.items()})

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.codes import code, is_flag, money4, month_start
 from storeledger.functions.formats import account_label, brl
 from storeledger.operators.ranking import rank_rows, top_k
-from storeledger.operators.scope import DateLike, branches, in_period
+from storeledger.operators.scope import DateLike, branches, for_tax_id, in_period
 from storeledger.plans.sales import sales_summary_all_branches
 from storeledger.sources.tables import Tables
 
@@ -130,19 +130,19 @@ def expenses_all_branches(t: Tables, start: DateLike, end: DateLike, tax_id: str
 
 
 def expenses_by_account(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> DataFrame:
-    return expenses_all_branches(t, start, end, tax_id).drop("cgc")
+    return expenses_all_branches(for_tax_id(t, tax_id), start, end, tax_id).drop("cgc")
 
 
 def cash_expenses(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> DataFrame:
-    return cash_expenses_all(t, start, end, tax_id).drop("cgc")
+    return cash_expenses_all(for_tax_id(t, tax_id), start, end, tax_id).drop("cgc")
 
 
 def card_fees(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> DataFrame:
-    return card_fees_all(t, start, end, tax_id).drop("cgc")
+    return card_fees_all(for_tax_id(t, tax_id), start, end, tax_id).drop("cgc")
 
 
 def bank_expenses(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> DataFrame:
-    return bank_expenses_all(t, start, end, tax_id).drop("cgc")
+    return bank_expenses_all(for_tax_id(t, tax_id), start, end, tax_id).drop("cgc")
 
 
 def monthly_expenses(t: Tables, start: DateLike, end: DateLike) -> DataFrame:

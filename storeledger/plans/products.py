@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.codes import code, is_flag, month_start, round2
 from storeledger.functions.formats import kg_text, product_label
 from storeledger.operators.ranking import rank_rows, top_k
-from storeledger.operators.scope import DateLike, as_date, branches, in_period
+from storeledger.operators.scope import DateLike, as_date, branches, for_tax_id, in_period
 from storeledger.sources.tables import Tables
 
 ORDER_KEY = ["codempresa", "tipopedido", "codpedido", "codcliente"]
@@ -102,7 +102,7 @@ def sales_by_group_all_branches(t: Tables, start: DateLike, end: DateLike, tax_i
 
 def sales_by_group(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> DataFrame:
     """The group report of one tax ID and order period."""
-    return sales_by_group_all_branches(t, start, end, tax_id).drop("cgc")
+    return sales_by_group_all_branches(for_tax_id(t, tax_id), start, end, tax_id).drop("cgc")
 
 
 def group_ranking(by_group: DataFrame, partition: Sequence[str] = ("TEXTO_FILIAL",)) -> DataFrame:
@@ -177,6 +177,7 @@ PRODUCT_COLUMNS = ["RANK", "TEXTO_NOMEEMPRESA", "codprod", "TEXTO_PRODUTO", "QUA
 
 def top_products(t: Tables, tax_id: str, start: DateLike, end: DateLike, k: int = 15) -> DataFrame:
     """The ``k`` active products of one tax ID with the highest quantity sold."""
+    t = for_tax_id(t, tax_id)
     candidates = _product_candidates(t, start, end, branches(t.filiais, tax_id))
     return top_k(candidates, quantity_order(), k).select(*PRODUCT_COLUMNS)
 

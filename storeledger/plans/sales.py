@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from storeledger.functions.codes import code, exact_ratio2, is_flag, money4, month_start, round2
 from storeledger.functions.formats import brl, count_text, tender_text
 from storeledger.operators.reshape import ordered_unpivot
-from storeledger.operators.scope import DateLike, as_date, branches, in_period
+from storeledger.operators.scope import DateLike, as_date, branches, for_tax_id, in_period
 from storeledger.sources.tables import Tables
 
 SUMMARY_COLUMNS = [
@@ -219,6 +219,7 @@ def sales_summary_all_branches(t: Tables, start: DateLike, end: DateLike) -> Dat
 
 def sales_summary(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> DataFrame:
     """The sales summary of one tax ID and invoice period: one row per branch name."""
+    t = for_tax_id(t, tax_id)
     rows = settled_sales(t, start, end, branches(t.filiais, tax_id))
     return summarize(rows, ["cgc"]).drop("cgc")
 

@@ -3,9 +3,9 @@
 Each extract is checked against its declared schema (a missing column fails the job, a
 value that does not cast fails it under ANSI casting) and written unchanged: no row is
 dropped, merged or deduplicated, text keeps its case, accents and spaces.  Fact tables
-are range-partitioned on the date the reports filter by, so each written file covers a
-narrow date range and the Parquet min/max statistics let a period filter skip most
-files and row groups.
+are range-partitioned and sorted on the date the reports filter by and the branch, so
+each written file covers a narrow date range and the Parquet min/max statistics let a
+period or branch filter skip most files and row groups.
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from storeledger.sources.schemas import BUSINESS_TABLES, SCHEMAS
 from storeledger.sources.tables import read_table, table_path
 
-# The date each fact table is clustered on when written.
-CLUSTER_DATE = {
-    "pedidoc": "datapedido",
-    "pedidoi": None,
-    "encefat": "dt_movimento",
-    "creditos": "datamovimento",
-    "docurec": "dt_emissao",
-    "movimen": "dt_movimento",
-    "moviban": "datamov",
+# The columns each fact table is clustered on when written: the date reports filter by,
+# then the branch, so a period or branch filter skips files and row groups.
+CLUSTER_COLUMNS = {
+    "pedidoc": ("datapedido", "codempresa"),
+    "pedidoi": ("codempresa", "codpedido"),
+    "encefat": ("dt_movimento", "codempresa"),
+    "creditos": ("datamovimento", "codempresa"),
+    "docurec": ("dt_emissao", "codempresa"),
+    "movimen": ("dt_movimento", "codempresa"),
+    "moviban": ("datamov", "codempresaorigem"),
 }
 
 
@@ -43,9 +44,9 @@ def typed_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def write_typed(df: DataFrame, target: str, name: str) -> None:
-    date = CLUSTER_DATE.get(name)
-    if date:
-        df = df.repartitionByRange(date)
+    columns = CLUSTER_COLUMNS.get(name)
+    if columns:
+        df = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
     df.write.mode("overwrite").parquet(table_path(target, name))
 
 
