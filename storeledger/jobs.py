@@ -327,7 +327,8 @@ def approx_distinct_customers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def load_business_tables(spark: SparkSession, source: str) -> DataFrame:
-    return ingest.load_business_tables(spark, source, run_folder(spark, "tables"))
+    """Ingests the twelve extracts of the order, settlement, credit and ledger system."""
+    return ingest.load_business_tables(spark, source, run_folder(spark, "tables"), ingest.EXTRACT_TABLES)
 
 
 def report_bundle(spark: SparkSession, source: str) -> DataFrame:

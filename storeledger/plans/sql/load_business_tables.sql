@@ -7,8 +7,6 @@ SELECT 'pcontas' AS tabela, CAST((SELECT count(*) FROM pcontas) AS BIGINT) AS li
 UNION ALL
 SELECT 'cartcon' AS tabela, CAST((SELECT count(*) FROM cartcon) AS BIGINT) AS linhas, CAST((SELECT count(*) FROM cartcon) - (SELECT count(*) FROM (SELECT DISTINCT * FROM cartcon)) AS BIGINT) AS repetidas
 UNION ALL
-SELECT 'gruprod' AS tabela, CAST((SELECT count(*) FROM gruprod) AS BIGINT) AS linhas, CAST((SELECT count(*) FROM gruprod) - (SELECT count(*) FROM (SELECT DISTINCT * FROM gruprod)) AS BIGINT) AS repetidas
-UNION ALL
 SELECT 'produto' AS tabela, CAST((SELECT count(*) FROM produto) AS BIGINT) AS linhas, CAST((SELECT count(*) FROM produto) - (SELECT count(*) FROM (SELECT DISTINCT * FROM produto)) AS BIGINT) AS repetidas
 UNION ALL
 SELECT 'pedidoc' AS tabela, CAST((SELECT count(*) FROM pedidoc) AS BIGINT) AS linhas, CAST((SELECT count(*) FROM pedidoc) - (SELECT count(*) FROM (SELECT DISTINCT * FROM pedidoc)) AS BIGINT) AS repetidas
