@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +37,6 @@ def branches(filiais: DataFrame, tax_id: str | None = None, blank_for_null: bool
     return selected
 
 
-def branches_in(filiais: DataFrame, tax_ids: Iterable[str], blank_for_null: bool = False) -> DataFrame:
-    """Branches whose (trimmed) tax ID is one of ``tax_ids``."""
-    wanted = sorted({trim_tax_id(t) for t in tax_ids})
-    return branches(filiais, blank_for_null=blank_for_null).where(F.col("cgc").isin(wanted))
-
-
 def branch_codes(filiais: DataFrame, tax_id: str) -> list[int]:
     """The codes of the branches of one tax ID (a NULL tax ID read as ``''``).
 

@@ -20,23 +20,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.functions.codes import code, is_flag, money4, month_start
+from storeledger.functions.codes import code, money4, month_start
+from storeledger.functions.predicates import (
+    card_receivable,
+    entered_by_hand,
+    outside_transfer_accounts,
+    reportable_debit_account,
+)
 from storeledger.functions.formats import account_label, brl
 from storeledger.operators.ranking import rank_rows, top_k
 from storeledger.operators.scope import DateLike, branches, for_tax_id, in_period
 from storeledger.plans.sales import sales_summary_all_branches
 from storeledger.sources.tables import Tables
 
-# Bank-ledger accounts that record transfers between the company's own accounts.
-TRANSFER_ACCOUNTS = ("0205004", "0205005")
-
 EXPENSE_KEY = ["cgc", "FILIAL", "CONTACX", "DESCRICAO"]
 
 
 def _accounts(pcontas: DataFrame, reportable_debit: bool) -> DataFrame:
     accounts = pcontas
     if reportable_debit:
-        accounts = accounts.where(is_flag("dc", "D") & is_flag("confrelgeralsaldo", "S"))
+        accounts = accounts.where(reportable_debit_account())
     return accounts.select(
         code("contacx").alias("conta"), F.col("contacx").alias("CONTACX"), F.col("descricao").alias("DESCRICAO")
     )
@@ -50,7 +53,7 @@ def _branch_names(filiais: DataFrame, tax_id: str | None, blank_for_null: bool =
 
 def cash_rows(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = None) -> DataFrame:
     """Hand-entered cash-ledger entries of the period on reportable debit accounts."""
-    entries = t.movimen.where(is_flag("lancavulso") & in_period("dt_movimento", start, end)).select(
+    entries = t.movimen.where(entered_by_hand() & in_period("dt_movimento", start, end)).select(
         "codempresa", code("contacx").alias("conta"), "dt_movimento", F.col("valormov").alias("valor"), "historico"
     )
     return (
@@ -62,7 +65,7 @@ def cash_rows(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = No
 
 def card_fee_rows(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = None) -> DataFrame:
     """Fees withheld on card receivables of the period, NULL fee read as 0."""
-    receivables = t.docurec.where(F.col("codvinculo").isNotNull() & in_period("dt_emissao", start, end)).select(
+    receivables = t.docurec.where(card_receivable() & in_period("dt_emissao", start, end)).select(
         "codempresa", "codvinculo", F.col("dt_emissao").alias("data"), F.coalesce("valordesc", F.lit(0)).alias("valor")
     )
     agreements = t.cartcon.select(F.col("codigo").alias("codvinculo"), code("contacxaretencao").alias("conta"))
@@ -76,7 +79,7 @@ def card_fee_rows(t: Tables, start: DateLike, end: DateLike, tax_id: str | None
 def bank_rows(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = None) -> DataFrame:
     """Hand-entered bank-ledger entries of the period, transfers between accounts left out."""
     entries = t.moviban.where(
-        ~code("cc").isin(*TRANSFER_ACCOUNTS) & is_flag("lancavulso") & in_period("datamov", start, end)
+        outside_transfer_accounts("cc") & entered_by_hand() & in_period("datamov", start, end)
     ).select(
         F.col("codempresaorigem").alias("codempresa"),
         code("cc").alias("conta"),

@@ -14,15 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.functions.codes import code, is_flag, month_start, round2
+from storeledger.functions.codes import code, month_start, round2
+from storeledger.functions.predicates import (
+    SUBTOTAL_LABEL,
+    active_product,
+    group_label,
+    invoiced,
+    not_subtotal,
+    sale_only,
+    sale_or_return,
+)
 from storeledger.functions.formats import kg_text, product_label
 from storeledger.operators.ranking import rank_rows, top_k
 from storeledger.operators.scope import DateLike, as_date, branches, for_tax_id, in_period
 from storeledger.sources.tables import Tables
 
 ORDER_KEY = ["codempresa", "tipopedido", "codpedido", "codcliente"]
-NO_GROUP = "SEM GRUPO"
-SUBTOTAL = "Total"
 
 
 def order_lines(
@@ -33,7 +40,7 @@ def order_lines(
     Headers are filtered (invoice flag, period, branch, operation) before they meet the
     lines, so the line table is joined only to the headers that can contribute.
     """
-    headers = t.pedidoc.where(is_flag("faturado"))
+    headers = t.pedidoc.where(invoiced())
     if start is not None and end is not None:
         headers = headers.where(in_period("datapedido", start, end))
     headers = (
@@ -55,19 +62,17 @@ def order_lines(
 
 
 def group_operations(cdoperc: DataFrame) -> DataFrame:
-    return cdoperc.where(is_flag("mapavenda") | is_flag("devvenda")).select("codoper")
+    return cdoperc.where(sale_or_return()).select("codoper")
 
 
 def sale_operations(cdoperc: DataFrame) -> DataFrame:
-    return cdoperc.where(is_flag("mapavenda")).select("codoper")
+    return cdoperc.where(sale_only()).select("codoper")
 
 
 def with_group_label(lines: DataFrame, gruprod: DataFrame) -> DataFrame:
     """Adds the product group's label; a missing group or label reads ``SEM GRUPO``."""
     groups = gruprod.select("codgrupo", F.col("descricao").alias("grupo"))
-    return lines.join(groups, "codgrupo", "left").withColumn(
-        "TEXTO_GRUPO", F.coalesce(F.col("grupo"), F.lit(NO_GROUP))
-    )
+    return lines.join(groups, "codgrupo", "left").withColumn("TEXTO_GRUPO", group_label("grupo"))
 
 
 def _group_lines(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def sales_by_group_all_branches(t: Tables, start: DateLike, end: DateLike, tax_i
         "TEXTO_FILIAL",
         F.lit(as_date(start).isoformat()).alias("DATA_DATAINICIAL"),
         F.lit(as_date(end).isoformat()).alias("DATA_DATAFINAL"),
-        F.when(F.col("subtotal") == 1, F.lit(SUBTOTAL)).otherwise(F.col("TEXTO_GRUPO")).alias("TEXTO_GRUPO"),
+        F.when(F.col("subtotal") == 1, F.lit(SUBTOTAL_LABEL)).otherwise(F.col("TEXTO_GRUPO")).alias("TEXTO_GRUPO"),
         round2("quantidade").alias("QUANTIDADE_GRUPO"),
         round2("valor").alias("VALOR_GRUPO"),
     )
@@ -108,7 +113,7 @@ def sales_by_group(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> Da
 def group_ranking(by_group: DataFrame, partition: Sequence[str] = ("TEXTO_FILIAL",)) -> DataFrame:
     """Groups without ``Total`` rows, ranked per branch by value (NULL last), then label."""
     ranked = rank_rows(
-        by_group.where(F.col("TEXTO_GRUPO") != F.lit(SUBTOTAL)),
+        by_group.where(not_subtotal()),
         [F.desc_nulls_last("VALOR_GRUPO"), F.asc("TEXTO_GRUPO")],
         partition_by=list(partition),
     )
@@ -128,7 +133,7 @@ def group_sales_by_month(t: Tables, start: DateLike, end: DateLike) -> DataFrame
 
 
 def _product_candidates(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    lines = order_lines(t, start, end, branch_rows, sale_operations(t.cdoperc)).where(is_flag("ativo"))
+    lines = order_lines(t, start, end, branch_rows, sale_operations(t.cdoperc)).where(active_product())
     if "mes" in extra:
         lines = lines.withColumn("mes", month_start("datapedido"))
     return (

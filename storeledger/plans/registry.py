@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.functions.codes import trim_tax_id
 
 
 def company_by_tax_id(companies: DataFrame, key: str = "cnpj") -> DataFrame:
@@ -116,11 +115,3 @@ def scope_to_user(report: DataFrame, linked: DataFrame, username: str, tax_col:
     """Report rows whose tax ID the user is linked to: the company picker as a row filter."""
     allowed = allowed_tax_ids(linked, username).select(F.col("cgc").alias("_permitido"))
     return report.join(allowed, F.rtrim(report[tax_col]) == allowed["_permitido"], "left_semi")
-
-
-def requested_tax_ids(tax_ids: list[str]) -> list[str]:
-    """A request's tax IDs, trimmed and each counted once, in first-seen order."""
-    seen: dict[str, None] = {}
-    for tax in tax_ids:
-        seen.setdefault(trim_tax_id(tax), None)
-    return list(seen)

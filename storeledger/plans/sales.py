@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
-from storeledger.functions.codes import code, exact_ratio2, is_flag, money4, month_start, round2
+from storeledger.functions.codes import code, exact_ratio2, money4, month_start, round2
+from storeledger.functions.predicates import (
+    applied_credit,
+    credit_document_type,
+    invoiced,
+    is_transfer,
+    return_sign,
+    sale_or_return,
+)
 from storeledger.functions.formats import brl, count_text, tender_text
 from storeledger.operators.reshape import ordered_unpivot
 from storeledger.operators.scope import DateLike, as_date, branches, for_tax_id, in_period
@@ -104,7 +112,7 @@ def credits_by_document(creditos: DataFrame) -> DataFrame:
     """
     keys = ["documentobaixa", "datamovimento", "tipodocumentobaixa", "codcliente", "codempresa"]
     return (
-        creditos.where(is_flag("tiporegistro", "M"))
+        creditos.where(applied_credit())
         .groupBy(*keys)
         .agg(F.sum("valormovimento").alias("vcred"), F.count(F.lit(1)).alias("movimentos"))
         .select(*keys, money4("vcred").alias("vcred"), "movimentos")
@@ -117,28 +125,25 @@ def credit_match_keys(credit_groups: DataFrame) -> DataFrame:
     The lookup ignores the branch and reads document type ``'OS'`` as ``'65'``, so one
     settlement can match groups booked in several branches or under both types.
     """
-    doc_type = code("tipodocumentobaixa")
     return credit_groups.select(
         F.col("documentobaixa").alias("codpedido"),
         F.col("datamovimento").alias("dt_movimento"),
         "codcliente",
-        F.when(doc_type == "OS", F.lit("65")).otherwise(doc_type).alias("tipopedido"),
+        credit_document_type().alias("tipopedido"),
         "vcred",
     )
 
 
 def sale_operations(cdoperc: DataFrame) -> DataFrame:
     """Operation types flagged sale or return, with the return sign and the transfer flag."""
-    return cdoperc.where(is_flag("mapavenda") | is_flag("devvenda")).select(
-        "codoper",
-        F.when(is_flag("devvenda"), F.lit(-1)).otherwise(F.lit(1)).alias("sinal"),
-        F.coalesce(is_flag("transfentrefiliais", "1"), F.lit(False)).alias("transferencia"),
+    return cdoperc.where(sale_or_return()).select(
+        "codoper", return_sign().alias("sinal"), is_transfer().alias("transferencia")
     )
 
 
 def invoiced_orders(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame) -> DataFrame:
     """Invoiced sale and return headers with invoice date in the period, for the given branches."""
-    headers = t.pedidoc.where(is_flag("faturado") & in_period("datafatura", start, end)).select(
+    headers = t.pedidoc.where(invoiced() & in_period("datafatura", start, end)).select(
         "codempresa",
         code("tipopedido").alias("tipopedido"),
         "codpedido",

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.functions.codes import is_flag, month_start
+from storeledger.functions.codes import month_start
+from storeledger.functions.predicates import invoiced, sale_only
 from storeledger.operators.scope import branches
 from storeledger.sources.tables import Tables
 
@@ -21,9 +22,9 @@ DISTINCT_RSD = 0.01
 
 def invoiced_sales(t: Tables) -> DataFrame:
     """Invoiced headers with an invoice date, of operations flagged sale, per tax ID and month."""
-    sale_ops = t.cdoperc.where(is_flag("mapavenda")).select("codoper")
+    sale_ops = t.cdoperc.where(sale_only()).select("codoper")
     return (
-        t.pedidoc.where(is_flag("faturado") & F.col("datafatura").isNotNull())
+        t.pedidoc.where(invoiced() & F.col("datafatura").isNotNull())
         .join(sale_ops, "codoper")
         .join(branches(t.filiais).select("codempresa", "cgc"), "codempresa")
         .withColumn("mes", month_start("datafatura"))

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve business tables.
+"""Declared schemas of the thirteen business tables.
 
 Money and quantities are ``decimal(18,4)``, dates carry no time, codes and flags are text
 so that leading zeros and padding survive.  Every column is nullable: the extracts carry
@@ -127,8 +127,3 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 BUSINESS_TABLES = tuple(SCHEMAS)
-
-# Tables of fixed, small size (branches, operation types, accounts, card agreements,
-# product groups) with an upper bound on their row count.  Joins may broadcast them once
-# their size has been checked against this bound.
-DIMENSION_ROW_BOUND = {"filiais": 10_000, "cdoperc": 10_000, "pcontas": 100_000, "cartcon": 10_000, "gruprod": 100_000}
