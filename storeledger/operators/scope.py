@@ -66,4 +66,4 @@ def for_tax_id(t, tax_id: str):
     literal filter lets the scans skip the other branches' files and row groups.
     """
     codes = branch_codes(t.filiais, tax_id)
-    return t.replace(**{name: t[name].where(F.col(column).isin(codes)) for name, column in BRANCH_COLUMN.items()})
+    return t.restrict(**{name: F.col(column).isin(codes) for name, column in BRANCH_COLUMN.items()})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from storeledger.sources.schemas import BUSINESS_TABLES, SCHEMAS
 
@@ -23,13 +23,21 @@ class Tables:
     """The business tables of one source, read lazily on first use.
 
     Individual tables can be swapped for other DataFrames of the same shape, for example
-    a hand-made fixture or a corrected extract, with :meth:`replace`.
+    a hand-made fixture or a corrected extract, with :meth:`replace`, and cut to some rows
+    with :meth:`restrict`; a table is only opened when a report uses it.
     """
 
-    def __init__(self, spark: SparkSession, source: str | None = None, frames: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str | None = None,
+        frames: Mapping[str, DataFrame] | None = None,
+        conditions: Mapping[str, Column] | None = None,
+    ):
         self.spark = spark
         self.source = source
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._conditions: dict[str, Column] = dict(conditions or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -38,7 +46,10 @@ class Tables:
             if self.source is None:
                 raise KeyError(f"table {name} was not given and there is no source folder")
             self._frames[name] = read_table(self.spark, self.source, name)
-        return self._frames[name]
+        frame = self._frames[name]
+        if name in self._conditions:
+            frame = frame.where(self._conditions[name])
+        return frame
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -46,10 +57,17 @@ class Tables:
         return self[name]
 
     def replace(self, **frames: DataFrame) -> Tables:
-        """A copy of these tables with some of them replaced."""
+        """A copy of these tables with some of them replaced (row conditions still apply)."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.source, merged)
+        return Tables(self.spark, self.source, merged, self._conditions)
+
+    def restrict(self, **conditions: Column) -> Tables:
+        """A copy of these tables whose named tables keep only rows meeting a condition."""
+        merged = dict(self._conditions)
+        for name, condition in conditions.items():
+            merged[name] = merged[name] & condition if name in merged else condition
+        return Tables(self.spark, self.source, self._frames, merged)
 
 
 def load_tables(spark: SparkSession, source: str) -> Tables:
