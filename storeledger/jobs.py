@@ -374,3 +374,15 @@ def streaming_product_sales(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     folder = run_folder(spark, "stream_products")
     return streaming_reports.monthly_product_sales(t, source, *order_period(t), f"{folder}/result", f"{folder}/checkpoint")
+
+
+# Reconciliation and credit
+
+
+def sales_by_operation(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return sales.sales_by_operation(t, *order_period(t))
+
+
+def customer_credit_balance(spark: SparkSession, source: str) -> DataFrame:
+    return sales.customer_credit_balance(load_tables(spark, source))

@@ -290,3 +290,45 @@ def period_over_period_sales(t: Tables, start: DateLike, end: DateLike) -> DataF
         "qtd_ant",
         (F.col("vendas") - F.col("vendas_ant")).cast("decimal(38,2)").alias("variacao"),
     )
+
+
+def sales_by_operation(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
+    """The summary's net total split by operation type, per tax ID and branch name.
+
+    Same grain as the summary (settlement rows, credit fan-out included), so the values of
+    one branch add up to its ``VALOR_TOTALVENDAS`` before rounding: a reconciliation of
+    how sales, returns and transfers make up the total.
+    """
+    rows = settled_sales(t, start, end, branches(t.filiais))
+    names = t.cdoperc.select("codoper", F.col("descricao").alias("operacao"))
+    return (
+        rows.groupBy("cgc", F.col("nomeempresa").alias("TEXTO_FILIAL"), "codoper")
+        .agg(
+            F.count(F.lit(1)).alias("linhas"),
+            F.sum(F.col("sinal") * F.round("totalpedido", 2)).alias("valor"),
+        )
+        .join(names, "codoper", "left")
+        .select("cgc", "TEXTO_FILIAL", "codoper", "operacao", "linhas", round2("valor").alias("valor"))
+    )
+
+
+def customer_credit_balance(t: Tables) -> DataFrame:
+    """Store credit issued (``'C'``) and applied (``'M'``) per tax ID, branch and customer.
+
+    ``saldo`` = issued - applied, the credit the branch still owes the customer.  Types
+    compare without trailing spaces and with case (``'m'`` is neither).  Credits of
+    branches without a tax ID are left out, as in every per-tax-ID report.
+    """
+    kind = code("tiporegistro")
+    return (
+        t.creditos.where(kind.isin("C", "M"))
+        .join(branches(t.filiais), "codempresa")
+        .groupBy("cgc", F.col("nomeempresa").alias("TEXTO_FILIAL"), "codcliente")
+        .agg(
+            money4(F.sum(F.when(kind == "C", F.col("valormovimento")))).alias("emitido"),
+            money4(F.sum(F.when(kind == "M", F.col("valormovimento")))).alias("aproveitado"),
+        )
+        .withColumn(
+            "saldo", money4(F.coalesce(F.col("emitido"), F.lit(0)) - F.coalesce(F.col("aproveitado"), F.lit(0)))
+        )
+    )

@@ -88,3 +88,17 @@ def test_top_products_by_value_is_inside_the_quantity_pool(t, period):
     by_value = products.top_products_by_value(t, tax, *period).collect()
     assert {r.codprod for r in by_value} <= pool
     assert [r.RANK for r in by_value] == sorted(r.RANK for r in by_value)
+
+
+def test_operations_add_up_to_the_summary_total(t, period):
+    by_operation = sales.sales_by_operation(t, *period).groupBy("cgc", "TEXTO_FILIAL").agg(F.sum("valor").alias("v"))
+    summary = sales.sales_summary_all_branches(t, *period).select("cgc", "TEXTO_FILIAL", "VALOR_TOTALVENDAS")
+    joined = summary.join(by_operation, ["cgc", "TEXTO_FILIAL"], "full_outer").collect()
+    assert joined and all(r.v == r.VALOR_TOTALVENDAS for r in joined)
+
+
+def test_credit_balance_is_issued_minus_applied(t):
+    rows = sales.customer_credit_balance(t).collect()
+    assert rows
+    for r in rows:
+        assert r.saldo == (r.emitido or 0) - (r.aproveitado or 0)
