@@ -8,8 +8,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast, partition
-# coalescing, skew splitting), dates without a time zone, and runtime bloom filters that
-# prune the big side of a join from the small, filtered side.
+# coalescing, skew splitting), dates without a time zone, runtime bloom filters that
+# prune the big side of a join from the small, filtered side, and a streaming state
+# store that keeps state off the JVM heap (one entry per day x branch or month x account
+# can reach tens of millions of keys).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
