@@ -60,35 +60,43 @@ def return_order_match(t: Tables) -> DataFrame:
     return matched.select(*columns).unionByName(unreferenced)
 
 
+def _order(codpedido: str, tipopedido: str):
+    return F.struct(F.col(codpedido).alias("p"), F.col(tipopedido).alias("t"))
+
+
 def return_chain_root(t: Tables) -> DataFrame:
     """For every distinct order key, the first order of its return chain and the chain depth.
 
-    The walk follows parent references one step per round, only for walks still going,
-    and stops at an order without a reference, at a reference to a missing order
-    (``dangling``) or before revisiting an order (a cycle).  The rounds run until every
-    walk has stopped.
-    Each round's state is checkpointed to the shared folder, so lineage stays short and a
-    lost executor recomputes one round at most.
+    The walk follows parent references one step per round and stops at an order without a
+    reference, at a reference to a missing order (``dangling``) or before revisiting an
+    order (a cycle).  Orders without a reference - nearly all - are their own root at
+    depth 0 and never enter a join; the rounds carry only walks still going, and run
+    until every walk has stopped.  Each round's state is checkpointed to the shared
+    folder, so lineage stays short and a lost executor recomputes one round at most.
     """
     shared_dir(t.spark)
+    has_ref = F.col("codpedidodevolucao").isNotNull() & F.col("tipopedidodevolucao").isNotNull()
     nodes = (
         t.pedidoc.select(
             "codempresa",
             code("tipopedido").alias("tipopedido"),
             "codpedido",
             "codcliente",
-            F.when(
-                F.col("codpedidodevolucao").isNotNull() & F.col("tipopedidodevolucao").isNotNull(),
-                F.struct(F.col("codpedidodevolucao").alias("p"), code("tipopedidodevolucao").alias("t")),
-            ).alias("ref"),
+            F.when(has_ref, F.struct(F.col("codpedidodevolucao").alias("p"), code("tipopedidodevolucao").alias("t"))).alias("ref"),
         )
         .groupBy(*ORDER_KEY)
         .agg(F.min("ref").alias("ref"))
     )
-    existing = nodes.select(
-        "codempresa", "codcliente", F.struct(F.col("codpedido").alias("p"), F.col("tipopedido").alias("t")).alias("ref"),
-        F.lit(True).alias("found"),
-    )
+    finished: list[DataFrame] = [
+        nodes.where(F.col("ref").isNull()).select(
+            *ORDER_KEY,
+            F.col("codpedido").alias("root_codpedido"),
+            F.col("tipopedido").alias("root_tipopedido"),
+            F.lit(0).alias("depth"),
+            F.lit(False).alias("dangling"),
+        )
+    ]
+    existing = nodes.select("codempresa", "codcliente", _order("codpedido", "tipopedido").alias("ref"), F.lit(True).alias("found"))
     # One edge per order that has a reference: where it points, and whether that order exists.
     edges = (
         nodes.where(F.col("ref").isNotNull())
@@ -96,23 +104,26 @@ def return_chain_root(t: Tables) -> DataFrame:
         .select(
             "codempresa",
             "codcliente",
-            F.struct(F.col("codpedido").alias("p"), F.col("tipopedido").alias("t")).alias("cur"),
+            _order("codpedido", "tipopedido").alias("cur"),
             F.col("ref").alias("parent"),
             F.coalesce("found", F.lit(False)).alias("found"),
         )
         .checkpoint()
     )
-    state = nodes.select(
-        *ORDER_KEY,
-        F.struct(F.col("codpedido").alias("p"), F.col("tipopedido").alias("t")).alias("cur"),
+    # Every referencing order starts a walk standing on itself.
+    state = edges.select(
+        "codempresa",
+        F.col("cur.t").alias("tipopedido"),
+        F.col("cur.p").alias("codpedido"),
+        "codcliente",
+        "cur",
         F.lit(0).alias("depth"),
-        F.array(F.struct(F.col("codpedido").alias("p"), F.col("tipopedido").alias("t"))).alias("visited"),
+        F.array("cur").alias("visited"),
     )
-    finished: list[DataFrame] = []
     while True:
         stepped = state.join(edges, ["codempresa", "codcliente", "cur"], "left")
-        advancing = F.col("found") & ~F.array_contains("visited", F.col("parent"))
-        done = stepped.where(~F.coalesce(advancing, F.lit(False))).select(
+        advancing = F.coalesce(F.col("found") & ~F.array_contains("visited", F.col("parent")), F.lit(False))
+        done = stepped.where(~advancing).select(
             *ORDER_KEY,
             F.col("cur.p").alias("root_codpedido"),
             F.col("cur.t").alias("root_tipopedido"),
@@ -121,7 +132,7 @@ def return_chain_root(t: Tables) -> DataFrame:
         )
         finished.append(done.checkpoint())
         state = (
-            stepped.where(F.coalesce(advancing, F.lit(False)))
+            stepped.where(advancing)
             .select(
                 *ORDER_KEY,
                 F.col("parent").alias("cur"),
@@ -135,4 +146,4 @@ def return_chain_root(t: Tables) -> DataFrame:
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
-    return result
+    return result.select(*ORDER_KEY, "root_codpedido", "root_tipopedido", F.col("depth").cast("int"), "dangling")
