@@ -52,7 +52,7 @@ def write_typed(df: DataFrame, target: str, name: str) -> None:
     columns = CLUSTER_COLUMNS.get(name)
     if columns:
         df = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    df.write.mode("overwrite").parquet(table_path(target, name))
+    df.write.mode("errorifexists").parquet(table_path(target, name))
 
 
 def table_counts(spark: SparkSession, target: str, names=BUSINESS_TABLES) -> DataFrame:
@@ -76,7 +76,8 @@ def table_counts(spark: SparkSession, target: str, names=BUSINESS_TABLES) -> Dat
 def load_business_tables(spark: SparkSession, source: str, target: str, names=BUSINESS_TABLES) -> DataFrame:
     """Ingest every business table of ``source`` into ``target``; report their row counts.
 
-    The counts are taken from the written tables, so they prove what was stored.
+    ``target`` must not hold the tables yet: nothing is replaced.  The counts are taken
+    from the written tables, so they prove what was stored.
     """
     for name in names:
         write_typed(typed_extract(spark, source, name), target, name)
