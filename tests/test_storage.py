@@ -109,3 +109,27 @@ def test_ingest_fails_on_a_missing_column(spark, scratch):
     spark.createDataFrame([(1, "x")], "codempresa int, nomeempresa string").write.parquet(f"{scratch}/bad/filiais.parquet")
     with pytest.raises(SchemaMismatch):
         typed_extract(spark, f"{scratch}/bad", "filiais")
+
+
+def test_uncommitted_rows_stay_invisible_and_nothing_is_deleted(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from storeledger.sources.report_store import VERSION, read_store, store_schema, write_requests
+
+    keys = ["cgc"]
+    first = spark.createDataFrame([("1", 10), ("2", 20)], "cgc string, v int")
+    path = f"{scratch}/versions"
+    write_requests(first, first.select("cgc"), path, keys)
+    files_before = {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+    # A job that wrote its rows but stopped before committing them.
+    stray = spark.createDataFrame([("1", 99)], "cgc string, v int")
+    stray.withColumn("placeholder", F.lit(False)).withColumn(VERSION, F.lit(2**62)).write.mode("append").partitionBy(
+        "cgc", VERSION
+    ).parquet(path)
+    schema = store_schema(first.schema, keys)
+    assert sorted(read_store(spark, path, schema, keys).collect()) == sorted(first.collect())
+    # A later committed write replaces request 1 only, with an empty result.
+    write_requests(first.limit(0), spark.createDataFrame([("1",)], "cgc string"), path, keys)
+    assert [tuple(r) for r in read_store(spark, path, schema, keys).collect()] == [("2", 20)]
+    files_after = {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+    assert files_before <= files_after
