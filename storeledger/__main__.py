@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    python -m storeledger <job> <source folder> [--output <folder>] [--master local[8]]
+    python -m storeledger <job> <source folder> [--tax-id T] [--start D --end D]
+                          [--output <folder>] [--master local[8]]
 
 Without ``--output`` the first rows are shown; with it, the result is written as Parquet.
 ``python -m storeledger --list`` names the jobs.
@@ -27,7 +28,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="storeledger", description="Run a retail analytics job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("source", nargs="?", help="folder with one <table>.parquet per business table")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--tax-id", help="tax ID of the request (default: the first branch's)")
+    parser.add_argument("--start", help="first day of the period, YYYY-MM-DD (default: whole history)")
+    parser.add_argument("--end", help="last day of the period, YYYY-MM-DD")
+    parser.add_argument("--output", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -36,7 +40,15 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names() or not args.source:
         parser.error("give a job from --list and a source folder")
-    spark = build_session(args.master)
+    if bool(args.start) != bool(args.end):
+        parser.error("give both --start and --end, or neither")
+    settings = {}
+    if args.tax_id:
+        settings[jobs.TAX_ID_SETTING] = args.tax_id
+    if args.start:
+        settings[jobs.START_SETTING] = args.start
+        settings[jobs.END_SETTING] = args.end
+    spark = build_session(args.master, **settings)
     result = getattr(jobs, args.job)(spark, args.source)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -1,7 +1,9 @@
 """Ready-to-run jobs: each takes a session and a source folder and returns a DataFrame.
 
-A source folder holds one ``<table>.parquet`` per business table.  Request parameters
-that a job is not given are chosen as a scheduled batch run would choose them:
+A source folder holds one ``<table>.parquet`` per business table.  The request comes
+from the session settings ``storeledger.tax_id``, ``storeledger.start`` and
+``storeledger.end`` (for example ``spark-submit --conf storeledger.start=2024-01-01``);
+what is not set is chosen as a catch-up batch run would choose it:
 
 * the tax ID is the default company's: the first branch, by branch code, that has one;
 * the period is the whole history of the tables the report filters on (the earliest to
@@ -14,11 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.operators.scope import branches
+from storeledger.operators.scope import as_date, branches
 from storeledger.plans import (
     anomalies,
     expenses,
@@ -46,6 +49,24 @@ def default_tax_id(t: Tables) -> str:
     return row.cgc
 
 
+TAX_ID_SETTING = "storeledger.tax_id"
+START_SETTING = "storeledger.start"
+END_SETTING = "storeledger.end"
+
+
+def requested_tax_id(t: Tables) -> str:
+    """The tax ID set for the session, else the default company's."""
+    return t.spark.conf.get(TAX_ID_SETTING, None) or default_tax_id(t)
+
+
+def requested_period(t: Tables, default: Callable[[Tables], Period]) -> Period:
+    """The period set for the session (start and end), else ``default`` of the tables."""
+    start, end = t.spark.conf.get(START_SETTING, None), t.spark.conf.get(END_SETTING, None)
+    if start and end:
+        return as_date(start), as_date(end)
+    return default(t)
+
+
 def order_period(t: Tables) -> Period:
     """Earliest and latest order or invoice date of the order headers."""
     row = t.pedidoc.agg(
@@ -87,18 +108,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def sales_summary(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return sales.sales_summary(t, default_tax_id(t), *order_period(t))
+    return sales.sales_summary(t, requested_tax_id(t), *requested_period(t, order_period))
 
 
 def sales_summary_all_branches(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return sales.sales_summary_all_branches(t, *order_period(t))
+    return sales.sales_summary_all_branches(t, *requested_period(t, order_period))
 
 
 def daily_sales_summary(spark: SparkSession, source: str) -> DataFrame:
     """Computes the daily summary, stores it one partition per day, returns the stored rows."""
     t = load_tables(spark, source)
-    start, end = order_period(t)
+    start, end = requested_period(t, order_period)
     path = run_folder(spark, "daily_sales_summary")
     refresh.store_daily_summary(t, start, end, path)
     return refresh.stored_days(spark, path).select("cgc", "dia", *sales.SUMMARY_COLUMNS)
@@ -106,33 +127,33 @@ def daily_sales_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_sales_summary(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return sales.monthly_sales_summary(t, *order_period(t))
+    return sales.monthly_sales_summary(t, *requested_period(t, order_period))
 
 
 def payment_mix(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return sales.payment_mix(sales.sales_summary(t, default_tax_id(t), *order_period(t)))
+    return sales.payment_mix(sales.sales_summary(t, requested_tax_id(t), *requested_period(t, order_period)))
 
 
 def tender_mix_all_branches(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    summary = sales.sales_summary_all_branches(t, *order_period(t))
+    summary = sales.sales_summary_all_branches(t, *requested_period(t, order_period))
     return sales.payment_mix(summary, ids=("cgc", "TEXTO_FILIAL"), with_text=False)
 
 
 def kpi_table(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return sales.kpi_table(sales.sales_summary(t, default_tax_id(t), *order_period(t)))
+    return sales.kpi_table(sales.sales_summary(t, requested_tax_id(t), *requested_period(t, order_period)))
 
 
 def kpi_table_all_branches(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return sales.kpi_table(sales.sales_summary_all_branches(t, *order_period(t)), ids=("cgc", "TEXTO_FILIAL"))
+    return sales.kpi_table(sales.sales_summary_all_branches(t, *requested_period(t, order_period)), ids=("cgc", "TEXTO_FILIAL"))
 
 
 def period_over_period_sales(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return sales.period_over_period_sales(t, *latest_year(t))
+    return sales.period_over_period_sales(t, *requested_period(t, latest_year))
 
 
 def credits_by_document(spark: SparkSession, source: str) -> DataFrame:
@@ -149,7 +170,7 @@ def return_chain_root(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_sales_forecast(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return forecast.daily_sales_forecast(t, *order_period(t))
+    return forecast.daily_sales_forecast(t, *requested_period(t, order_period))
 
 
 # Product groups and products
@@ -157,47 +178,47 @@ def daily_sales_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_by_group(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return products.sales_by_group(t, default_tax_id(t), *order_period(t))
+    return products.sales_by_group(t, requested_tax_id(t), *requested_period(t, order_period))
 
 
 def group_ranking(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return products.group_ranking(products.sales_by_group(t, default_tax_id(t), *order_period(t)))
+    return products.group_ranking(products.sales_by_group(t, requested_tax_id(t), *requested_period(t, order_period)))
 
 
 def sales_by_group_all_branches(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return products.sales_by_group_all_branches(t, *order_period(t))
+    return products.sales_by_group_all_branches(t, *requested_period(t, order_period))
 
 
 def group_sales_by_month(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return products.group_sales_by_month(t, *order_period(t))
+    return products.group_sales_by_month(t, *requested_period(t, order_period))
 
 
 def top_products(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return products.top_products(t, default_tax_id(t), *order_period(t))
+    return products.top_products(t, requested_tax_id(t), *requested_period(t, order_period))
 
 
 def top_products_by_value(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return products.top_products_by_value(t, default_tax_id(t), *order_period(t))
+    return products.top_products_by_value(t, requested_tax_id(t), *requested_period(t, order_period))
 
 
 def top_products_per_branch(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return products.top_products_per_branch(t, *order_period(t))
+    return products.top_products_per_branch(t, *requested_period(t, order_period))
 
 
 def product_sales(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return products.product_sales(t, *order_period(t))
+    return products.product_sales(t, *requested_period(t, order_period))
 
 
 def product_sales_by_month(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return products.product_sales_by_month(t, *order_period(t))
+    return products.product_sales_by_month(t, *requested_period(t, order_period))
 
 
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
@@ -209,64 +230,64 @@ def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
 
 def expenses_by_account(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.expenses_by_account(t, default_tax_id(t), *ledger_period(t))
+    return expenses.expenses_by_account(t, requested_tax_id(t), *requested_period(t, ledger_period))
 
 
 def cash_expenses(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.cash_expenses(t, default_tax_id(t), *ledger_period(t))
+    return expenses.cash_expenses(t, requested_tax_id(t), *requested_period(t, ledger_period))
 
 
 def card_fees(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.card_fees(t, default_tax_id(t), *ledger_period(t))
+    return expenses.card_fees(t, requested_tax_id(t), *requested_period(t, ledger_period))
 
 
 def bank_expenses(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.bank_expenses(t, default_tax_id(t), *ledger_period(t))
+    return expenses.bank_expenses(t, requested_tax_id(t), *requested_period(t, ledger_period))
 
 
 def top_expenses(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.top_expenses(expenses.expenses_by_account(t, default_tax_id(t), *ledger_period(t)))
+    return expenses.top_expenses(expenses.expenses_by_account(t, requested_tax_id(t), *requested_period(t, ledger_period)))
 
 
 def expense_statement(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.expense_statement(expenses.expenses_by_account(t, default_tax_id(t), *ledger_period(t)))
+    return expenses.expense_statement(expenses.expenses_by_account(t, requested_tax_id(t), *requested_period(t, ledger_period)))
 
 
 def expenses_all_branches(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.expenses_all_branches(t, *ledger_period(t))
+    return expenses.expenses_all_branches(t, *requested_period(t, ledger_period))
 
 
 def monthly_expenses(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.monthly_expenses(t, *ledger_period(t))
+    return expenses.monthly_expenses(t, *requested_period(t, ledger_period))
 
 
 def top_expenses_per_branch(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.top_expenses_per_branch(t, *ledger_period(t))
+    return expenses.top_expenses_per_branch(t, *requested_period(t, ledger_period))
 
 
 def expense_statement_all_branches(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return expenses.expense_statement(expenses.expenses_all_branches(t, *ledger_period(t)), partition=("cgc",))
+    return expenses.expense_statement(expenses.expenses_all_branches(t, *requested_period(t, ledger_period)), partition=("cgc",))
 
 
 def sales_vs_expenses_by_branch(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    start, end = order_period(t)
-    ledger_start, ledger_end = ledger_period(t)
+    start, end = requested_period(t, order_period)
+    ledger_start, ledger_end = requested_period(t, ledger_period)
     return expenses.sales_vs_expenses_by_branch(t, min(start, ledger_start), max(end, ledger_end))
 
 
 def expense_anomaly_detection(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return anomalies.expense_anomalies(t, *ledger_period(t))
+    return anomalies.expense_anomalies(t, *requested_period(t, ledger_period))
 
 
 # Data checks
@@ -334,7 +355,7 @@ def load_business_tables(spark: SparkSession, source: str) -> DataFrame:
 def report_bundle(spark: SparkSession, source: str) -> DataFrame:
     """The four reports for every tax ID of the branch table, whole history, stored."""
     t = load_tables(spark, source)
-    start, end = order_period(t)
+    start, end = requested_period(t, order_period)
     every_tax_id = branches(t.filiais).select("cgc")
     return refresh.report_bundle(t, every_tax_id, start, end, run_folder(spark, "report_bundle"))
 
@@ -342,8 +363,8 @@ def report_bundle(spark: SparkSession, source: str) -> DataFrame:
 def cached_report_lookup(spark: SparkSession, source: str) -> DataFrame:
     """A first request computes and stores the summary; the repeat is answered from storage."""
     t = load_tables(spark, source)
-    tax_id = default_tax_id(t)
-    start, end = order_period(t)
+    tax_id = requested_tax_id(t)
+    start, end = requested_period(t, order_period)
     path = run_folder(spark, "summaries")
     refresh.cached_sales_summary(t, path, tax_id, start, end)
     return refresh.cached_sales_summary(load_tables(spark, source), path, tax_id, start, end)
@@ -351,7 +372,7 @@ def cached_report_lookup(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_summary_backfill(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    start, end = order_period(t)
+    start, end = requested_period(t, order_period)
     return refresh.backfill_daily_summary(t, start, end, run_folder(spark, "daily_backfill"), months_per_chunk=12)
 
 
@@ -361,19 +382,19 @@ def daily_summary_backfill(spark: SparkSession, source: str) -> DataFrame:
 def streaming_daily_sales(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     folder = run_folder(spark, "stream_daily_sales")
-    return streaming_reports.daily_sales(t, source, *order_period(t), f"{folder}/result", f"{folder}/checkpoint")
+    return streaming_reports.daily_sales(t, source, *requested_period(t, order_period), f"{folder}/result", f"{folder}/checkpoint")
 
 
 def streaming_expenses_by_account(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     folder = run_folder(spark, "stream_expenses")
-    return streaming_reports.monthly_expenses(t, source, *ledger_period(t), f"{folder}/result", f"{folder}/checkpoint")
+    return streaming_reports.monthly_expenses(t, source, *requested_period(t, ledger_period), f"{folder}/result", f"{folder}/checkpoint")
 
 
 def streaming_product_sales(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     folder = run_folder(spark, "stream_products")
-    return streaming_reports.monthly_product_sales(t, source, *order_period(t), f"{folder}/result", f"{folder}/checkpoint")
+    return streaming_reports.monthly_product_sales(t, source, *requested_period(t, order_period), f"{folder}/result", f"{folder}/checkpoint")
 
 
 # Reconciliation and credit
@@ -381,7 +402,7 @@ def streaming_product_sales(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_by_operation(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return sales.sales_by_operation(t, *order_period(t))
+    return sales.sales_by_operation(t, *requested_period(t, order_period))
 
 
 def customer_credit_balance(spark: SparkSession, source: str) -> DataFrame:
