@@ -133,6 +133,7 @@ def expenses_all_branches(t: Tables, start: DateLike, end: DateLike, tax_id: str
 
 
 def expenses_by_account(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> DataFrame:
+    """Consolidated expenses per branch and account for one tax ID (``''``: branches without one)."""
     return expenses_all_branches(for_tax_id(t, tax_id), start, end, tax_id).drop("cgc")
 
 
@@ -175,6 +176,7 @@ def top_expenses(expenses: DataFrame, k: int = 15) -> DataFrame:
 
 
 def top_expenses_per_branch(t: Tables, start: DateLike, end: DateLike, k: int = 15) -> DataFrame:
+    """The ``k`` largest accounts of every tax ID, ranks restarting per tax ID."""
     ranked = rank_rows(expenses_all_branches(t, start, end), expense_order(), partition_by=["cgc"], k=k)
     return ranked.select(
         "cgc", "RANK", "FILIAL", "CONTACX", "DESCRICAO", "TOTAL", account_label("DESCRICAO", "CONTACX").alias("label")

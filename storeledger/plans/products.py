@@ -222,9 +222,9 @@ def line_counts_by_product(t: Tables) -> DataFrame:
 def approx_top_products(t: Tables, k: int = 20) -> DataFrame:
     """The heaviest ``k`` products by line count per tax ID.
 
-    Counts come from a partial-then-final aggregation over (tax ID, product), whose key
-    space is small, so the counts are exact (error 0, within any error bound) at the cost
-    of one shuffle of pre-aggregated rows; only ``k`` rows per tax ID are kept.
+    Counts come from a partial-then-final aggregation over (tax ID, product) - far fewer
+    keys than lines - so the counts are exact (error 0, within any error bound) at the
+    cost of one shuffle of pre-aggregated rows; only ``k`` rows per tax ID are kept.
     """
     counts = line_counts_by_product(t)
     ranked = rank_rows(counts, [F.desc("linhas"), F.asc("codprod")], partition_by=["cgc"], k=k, rank_col="posicao")
