@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.codes import code, trim_tax_id
 
+if TYPE_CHECKING:
+    from storeledger.sources.tables import Tables
+
 DateLike = dt.date | str
 
 
@@ -59,7 +63,7 @@ BRANCH_COLUMN = {
 }
 
 
-def for_tax_id(t, tax_id: str):
+def for_tax_id(t: Tables, tax_id: str) -> Tables:
     """The tables with every fact table cut to the branches of one tax ID.
 
     The reports would select those branches through their branch join anyway; the

@@ -38,6 +38,7 @@ class Tables:
         self.source = source
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._conditions: dict[str, Column] = dict(conditions or {})
+        self._restricted: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -46,10 +47,11 @@ class Tables:
             if self.source is None:
                 raise KeyError(f"table {name} was not given and there is no source folder")
             self._frames[name] = read_table(self.spark, self.source, name)
-        frame = self._frames[name]
-        if name in self._conditions:
-            frame = frame.where(self._conditions[name])
-        return frame
+        if name not in self._conditions:
+            return self._frames[name]
+        if name not in self._restricted:
+            self._restricted[name] = self._frames[name].where(self._conditions[name])
+        return self._restricted[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -71,7 +73,7 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, source: str) -> Tables:
-    """The twelve business tables of a source folder."""
+    """The business tables of a source folder."""
     return Tables(spark, source)
 
 
