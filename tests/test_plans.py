@@ -57,3 +57,25 @@ def test_group_report_reads_lines_once(t):
 def test_top_k_per_tax_id_limits_before_the_shuffle(t):
     text = plan_text(products.top_products_per_branch(t, START, END))
     assert "WindowGroupLimit" in text
+
+
+SCALE_REPORTS = {
+    **REPORTS,
+    "period_over_period": lambda t: sales.period_over_period_sales(t, START, END),
+    "sales_vs_expenses": lambda t: expenses.sales_vs_expenses_by_branch(t, START, END),
+    "credit_fanout": lambda t: quality.credit_fanout_documents(t),
+    "orphans": lambda t: quality.orphan_order_lines(t),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SCALE_REPORTS))
+def test_plans_need_no_broadcast(spark, t, name):
+    """With broadcasting off, as if every table were large, joins stay equi-joins."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(SCALE_REPORTS[name](t))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert "SortMergeJoin" in text
