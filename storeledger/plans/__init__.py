@@ -1,0 +1 @@
+"""The reports, one module per subject; ``plans/sql`` holds their reference SQL."""

@@ -1,0 +1 @@
+"""Reports kept current with Structured Streaming as fact files arrive."""
