@@ -81,10 +81,13 @@ def _range_of(place: Column, splitters: list[int]) -> Column:
 
 
 def byte_shards(rows: DataFrame, shards: int, size: str, order: tuple[str, str]) -> DataFrame:
-    """The rows with ``shard`` (0 to shards - 1) and ``slot``, gapless from 0 in each shard."""
+    """The rows with ``shard`` (0 to shards - 1) and ``slot``, gapless from 0 in each shard.
+
+    Columns of these two names that the rows have already are replaced.
+    """
     shared_dir(rows.sparkSession)
     placed = rows.select(
-        F.struct(*[rows[c] for c in rows.columns]).alias("row"),
+        F.struct(*[rows[c] for c in rows.columns if c not in ("shard", "slot")]).alias("row"),
         _place(rows[order[0]], rows[order[1]]).alias("place"),
         F.coalesce(rows[size], F.lit(0)).cast("long").alias("size"),
     )

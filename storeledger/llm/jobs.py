@@ -13,8 +13,18 @@ from storeledger.llm import phrase_leaks as leaks
 from storeledger.llm import severity, token_lengths
 from storeledger.llm.adaptive_rules import text_measures, with_verdicts
 from storeledger.llm.byte_shards import byte_shards
+from storeledger.llm.capture_archive import read_archive, write_archive
+from storeledger.llm.domain_mix import Mix, fit_mix, measured, with_rates
+from storeledger.llm.near_copies import near_copy_classes
+from storeledger.llm.ngram_filter import score_texts
+from storeledger.llm.page_text import main_texts
 
 SHARDS = 24
+#: Shares of the wanted tokens by language and quality label.
+MIX = {
+    "de-1": 0.16, "en-1": 0.5, "es-1": 0.13, "fr-1": 0.16,
+    "de-0": 0.01, "en-0": 0.02, "es-0": 0.01, "fr-0": 0.01,
+}
 #: What a document's record has besides its text.
 RECORD_BYTES = 8
 
@@ -83,3 +93,51 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "lang",
         "source",
     )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, notices and other furniture."""
+    return main_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to a capture archive and read back from it."""
+    return read_archive(write_archive(_table(spark, folder, "pages"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to."""
+    return near_copy_classes(_table(spark, folder, "documents")).select("doc_id", "class_id", "class_size")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return score_texts(_table(spark, folder, "documents"), ~held_out).select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def language_quality_mix(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Mix]:
+    """Measured documents, and the mix of languages and qualities fitted to them."""
+    rows = measured(docs.select("doc_id", "lang", "text")).checkpoint()
+    languages = rows.select("doc_id", "lang").dropDuplicates(["doc_id"])
+    labelled = labels.join(languages, "doc_id").select("doc_id", F.concat_ws("-", "lang", "quality").alias("domain"))
+    return rows, fit_mix(rows, labelled.where("lang IS NOT NULL AND quality IS NOT NULL"), MIX, {name for name in MIX if name.endswith("1")})
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is to be taken so that languages and qualities meet their targets."""
+    rows, mix = language_quality_mix(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    domains = F.array(*[F.lit(row["domain"]) for row in mix.domains])
+    return with_rates(rows, mix).select(
+        "doc_id", "tokens", F.map_from_arrays(domains, "membership").alias("membership"), "rate"
+    )

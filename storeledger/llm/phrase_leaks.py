@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storeledger.llm.word_index import WordIndex
 from storeledger.llm.words import ALPHANUMERIC, slices, words_of
@@ -150,7 +149,10 @@ def phrase_leaks(docs: DataFrame, phrases: Phrases, key: str = "doc_id", text: s
 
 
 def without_leaks(docs: DataFrame, phrases: Phrases, text: str = "text") -> DataFrame:
-    """The documents with every occurrence cut out of their texts; all else stays."""
+    """The documents with every occurrence cut out of their texts.
+
+    A document of which no word is left goes; all else stays as it is.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +167,9 @@ def without_leaks(docs: DataFrame, phrases: Phrases, text: str = "text") -> Data
                         edges = [0, *np.stack([found.span_start[mine], found.span_end[mine]], axis=1).ravel(), None]
                         whole = texts[of].encode()
                         texts[of] = b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
+                    gone = (found.n_hit > 0) & (found.n_hit == found.n_words)
                     part = part.set_column(place, part.schema.field(place), pa.array(texts, part.column(place).type))
+                    part = part.filter(pa.array(~gone))
                 yield part
 
-    return docs.mapInArrow(cut, T.StructType(docs.schema.fields))
+    return docs.mapInArrow(cut, docs.schema)

@@ -160,3 +160,17 @@ def grade_severity(docs: DataFrame, model: SeverityModel, key: str = "doc_id", t
     return rows.mapInArrow(
         score, f"key {kind}, p_abusive double, p_heavy double, severity double, abusive boolean"
     ).withColumnRenamed("key", key)
+
+
+def without_abuse(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
+    """The documents that ``grade_severity`` would not call abusive, unchanged."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = model.weights > 0
+        for batch in batches:
+            for part in slices(batch, text):
+                row, place = features(part.column(part.schema.get_field_index(text)), used)
+                total = np.bincount(row, model.weights[place], minlength=part.num_rows)
+                yield part.filter(pa.array(_sigmoid(total - model.thresholds[0]) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
