@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.words import slices
+
 ARTICLE, MAIN, UNDECLARED, FURNITURE = 3, 2, 1, 0
 
 _TOKEN = re.compile(
@@ -156,11 +158,11 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
     """One row per page: key, url and the main ``text``."""
 
     def to_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [page_lines(page.as_py() or "") for page in batch.column("html")]
+        for part in (part for batch in batches for part in slices(batch, "html")):
+            found = [page_lines(page.as_py() or "") for page in part.column("html")]
             lines = pa.array([x[0] for x in found], pa.list_(pa.string()))
             zones = pa.array([x[1] for x in found], pa.list_(pa.int32()))
-            kept = [batch.column(name) for name in names]
+            kept = [part.column(name) for name in names]
             yield pa.RecordBatch.from_arrays([*kept, lines, zones], names=[*names, "lines", "zones"])
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,9 +183,9 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
             columns = zip(*rows, strict=True) if rows else [()] * 3
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], result)
 
-        for batch in batches:
+        for part in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
             out: list[tuple] = []
-            for page in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for page in zip(*(column.to_pylist() for column in part.columns), strict=True):
                 if waiting:
                     out.append((*waiting[:2], text_of(waiting, page)))
                 before, waiting = waiting, page

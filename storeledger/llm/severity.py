@@ -126,7 +126,8 @@ def fit_severity(
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["toxic", "places"])
 
-    found = rows.join(chosen, "id").select(F.col("toxic").cast("int").alias("toxic"), "text")
+    # ``chosen`` has at most ``fit_rows`` rows of two numbers, so texts need not move for it.
+    found = rows.join(F.broadcast(chosen), "id").select(F.col("toxic").cast("int").alias("toxic"), "text")
     table = found.mapInArrow(places, "toxic int, places array<int>").toArrow()
     if not table.num_rows:
         return SeverityModel(np.zeros(WIDTH, np.float32), np.array([1.0, 3.0]))
