@@ -27,10 +27,10 @@ from storeledger.llm.words import SPACED, mix, slices, words_of
 from storeledger.session import shared_dir
 
 #: Filter size in bytes for each stored level of an n-gram, and in all.
-BYTES_A_LEVEL, MOST_BYTES = 1.0, 256 << 20
+BYTES_A_LEVEL, MOST_BYTES = 1.0, 128 << 20
 #: Text bytes whose n-grams one segment holds.
 SEGMENT_TEXT = 4 << 20
-#: Words whose exact counts travel to the workers, at most.
+#: Words whose exact counts travel to the workers, at most; words seen once never do.
 MOST_WORDS = 2_000_000
 #: Share of a word's probability that its pair with the word before has; the rest is its own.
 PAIR_SHARE = 0.3
@@ -109,7 +109,7 @@ def ngram_filter(texts: DataFrame, segments: int) -> tuple[np.ndarray, np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text"):
                 _, key, before = _tokens(part.column(0))
                 found = np.concatenate([_pair_keys(before, key), mix(key), np.repeat(mix(_BEGIN[None]), part.num_rows)])
                 keys, counts = _merged(found, np.ones(len(found), np.uint32))
@@ -141,7 +141,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text"):
                 keys, counts = np.unique(_tokens(part.column(0))[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
@@ -163,7 +163,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     least, taken = 1 << 62, 0
     for level, words, _ in levels:
         taken += words
-        if taken > MOST_WORDS:
+        if taken > MOST_WORDS or level == 0:
             break
         least = 1 << level
     table = counts.where(F.col("n") >= least).toArrow()
