@@ -75,17 +75,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit(row: np.ndarray, place: np.ndarray, abusive: np.ndarray, steps: int = 1500) -> SeverityModel:
+def _fit(parts: list[tuple[np.ndarray, np.ndarray]], abusive: np.ndarray, steps: int = 1500) -> SeverityModel:
+    """``parts`` has (row, place) pairs of features; most of them are only counted."""
     n = len(abusive)
-    with_it = np.bincount(place, minlength=WIDTH)
-    in_abusive = np.bincount(place[abusive[row]], minlength=WIDTH)
+    with_it = sum(np.bincount(place, minlength=WIDTH) for _, place in parts)
+    in_abusive = sum(np.bincount(place[abusive[row]], minlength=WIDTH) for row, place in parts)
     in_clean = with_it - in_abusive
     lift = np.log((in_abusive + 0.5) / (abusive.sum() + 1)) - np.log((in_clean + 0.5) / ((~abusive).sum() + 1))
     # Only what surely speaks for abuse has weight: other traits of a text, its language
     # or length, must neither accuse nor excuse it.
     used = lift - SURENESS * np.sqrt(1 / (in_abusive + 0.5) + 1 / (in_clean + 0.5)) > 0.7
     places = np.flatnonzero(used)
-    row, place = row[used[place]], np.searchsorted(places, place[used[place]])
+    row = np.concatenate([row[used[place]] for row, place in parts])
+    place = np.searchsorted(places, np.concatenate([place[used[place]] for _, place in parts]))
     typical = np.bincount(row, minlength=n) / np.maximum(1, np.bincount(row, minlength=n).max())
     grade = np.where(abusive, 1 + (typical > np.median(typical[abusive])), 0)
     weights, speed = np.zeros(len(places)), np.full(len(places), 1e-8)
@@ -131,10 +133,13 @@ def fit_severity(
     table = found.mapInArrow(places, "toxic int, places array<int>").toArrow()
     if not table.num_rows:
         return SeverityModel(np.zeros(WIDTH, np.float32), np.array([1.0, 3.0]))
-    lists = table.column("places").combine_chunks()
-    abusive = table.column("toxic").to_numpy() > 0
-    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    return _fit(row, lists.flatten().to_numpy(), abusive)
+    parts, at = [], 0
+    for lists in table.column("places").chunks:
+        for few in (lists.slice(i, 500) for i in range(0, len(lists), 500)):
+            sizes = few.value_lengths().to_numpy(zero_copy_only=False)
+            parts.append((np.repeat(np.arange(at, at + len(few), dtype=np.int32), sizes), few.flatten().to_numpy()))
+            at += len(few)
+    return _fit(parts, table.column("toxic").to_numpy() > 0)
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
