@@ -71,14 +71,22 @@ def _repeat_words(words: Column) -> Column:
     return _once(windows, covered)
 
 
+#: Columns that these steps add, or need for a while; a table's own columns of these names go.
+OWN_COLUMNS = frozenset(
+    "lines words n_words word_chars n_symbols n_dup_lines n_repeat_words word_length symbol_share dup_line_share "
+    "fences of_lang of_source base_failed kept".split()
+)
+
+
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows without their text, with its measures."""
+    others = [c for c in docs.columns if c != text and c not in OWN_COLUMNS]
     body = F.coalesce(docs[text], F.lit(""))
     trimmed = F.btrim(body, F.lit(WHITE))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[\\x20\\x09-\\x0D]+"))
     lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
     measured = docs.select(
-        *[docs[c] for c in docs.columns if c != text],
+        *[docs[c] for c in others],
         F.char_length(F.translate(body, WHITE, "")).cast("long").alias("word_chars"),
         (F.char_length(body) - F.char_length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         _once(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("different"))).alias(
@@ -88,7 +96,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     n_words = F.col("words.all").cast("long")
     return measured.select(
-        *[c for c in docs.columns if c != text],
+        *others,
         n_words.alias("n_words"),
         "word_chars",
         "n_symbols",

@@ -81,10 +81,14 @@ class Mix:
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows without their text, with ``tokens`` and ``marks``."""
+    """The rows without their text, with ``tokens`` and ``marks``.
+
+    A table's own columns of these names, or of those that ``with_rates`` adds, go.
+    """
+    own = (text, "tokens", "marks", "membership", "rate")
     body = F.coalesce(docs[text], F.lit(""))
     return docs.select(
-        *[docs[c] for c in docs.columns if c != text],
+        *[docs[c] for c in docs.columns if c not in own],
         F.regexp_count(body, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens"),
         _marks(body).alias("marks"),
     )
