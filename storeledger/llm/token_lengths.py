@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeledger.session import shared_dir
+
 #: How the rank files' vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -72,6 +74,8 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     left if those are cut at the limit, ``docs_share`` the share of documents that fit:
     the smallest length with a share of at least q is the q-quantile.
     """
+    shared_dir(histogram.sparkSession)
+    histogram = histogram.checkpoint()
     block = F.floor(F.col("n_tokens") / BLOCK)
     rows = histogram.withColumn("block", block).withColumn("tokens", F.col("n_tokens") * F.col("n_docs"))
     sums = rows.groupBy("group", "block").agg(F.sum("n_docs").alias("docs"), F.sum("tokens").alias("sum"))
