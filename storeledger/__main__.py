@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m storeledger <job> <source folder> [--tax-id T] [--start D --end D]
+    python -m storeledger <job> <source folder> [--tax-id T] [--start D] [--end D]
                           [--output <folder>] [--master local[8]]
 
 Without ``--output`` the first rows are shown; with it, the result is written as Parquet.
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tax-id", help="tax ID of the request (default: the first branch's)")
     parser.add_argument("--start", help="first day of the period, YYYY-MM-DD (default: whole history)")
     parser.add_argument("--end", help="last day of the period, YYYY-MM-DD")
+    parser.add_argument("--store", help="folder whose stored results and progress this run continues")
     parser.add_argument("--output", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -40,14 +41,15 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names() or not args.source:
         parser.error("give a job from --list and a source folder")
-    if bool(args.start) != bool(args.end):
-        parser.error("give both --start and --end, or neither")
     settings = {}
-    if args.tax_id:
+    if args.tax_id is not None:
         settings[jobs.TAX_ID_SETTING] = args.tax_id
     if args.start:
         settings[jobs.START_SETTING] = args.start
+    if args.end:
         settings[jobs.END_SETTING] = args.end
+    if args.store:
+        settings[jobs.STORE_SETTING] = args.store
     spark = build_session(args.master, **settings)
     result = getattr(jobs, args.job)(spark, args.source)
     if args.output:

@@ -1,15 +1,16 @@
 """Ready-to-run jobs: each takes a session and a source folder and returns a DataFrame.
 
 A source folder holds one ``<table>.parquet`` per business table.  The request comes
-from the session settings ``storeledger.tax_id``, ``storeledger.start`` and
-``storeledger.end`` (for example ``spark-submit --conf storeledger.start=2024-01-01``);
+from the session settings ``spark.storeledger.tax_id``, ``spark.storeledger.start`` and
+``spark.storeledger.end`` (``spark-submit --conf spark.storeledger.start=2024-01-01``);
 what is not set is chosen as a catch-up batch run would choose it:
 
 * the tax ID is the default company's: the first branch, by branch code, that has one;
 * the period is the whole history of the tables the report filters on (the earliest to
   the latest date present), found by one aggregate over those date columns;
 * stored results go below the session's shared folder (``spark.checkpoint.dir``), in a
-  folder of their own for the run.
+  folder of their own for the run.  ``spark.storeledger.store`` names a folder to keep
+  instead: later runs with it replace, extend or resume what earlier ones stored.
 """
 
 from __future__ import annotations
@@ -24,18 +25,20 @@ from pyspark.sql import functions as F
 from storeledger.operators.scope import as_date, branches
 from storeledger.plans import (
     anomalies,
+    cohorts,
     expenses,
     forecast,
     products,
     quality,
     refresh,
+    registry,
     returns,
     sales,
     sketches,
 )
 from storeledger.session import store_path
 from storeledger.sources import ingest
-from storeledger.sources.tables import Tables, load_tables
+from storeledger.sources.tables import Tables, load_tables, table_path
 from storeledger.streaming import reports as streaming_reports
 
 Period = tuple[dt.date, dt.date]
@@ -49,22 +52,23 @@ def default_tax_id(t: Tables) -> str:
     return row.cgc
 
 
-TAX_ID_SETTING = "storeledger.tax_id"
-START_SETTING = "storeledger.start"
-END_SETTING = "storeledger.end"
+TAX_ID_SETTING = "spark.storeledger.tax_id"
+START_SETTING = "spark.storeledger.start"
+END_SETTING = "spark.storeledger.end"
+STORE_SETTING = "spark.storeledger.store"
 
 
 def requested_tax_id(t: Tables) -> str:
-    """The tax ID set for the session, else the default company's."""
-    return t.spark.conf.get(TAX_ID_SETTING, None) or default_tax_id(t)
+    """The tax ID set for the session, which may be blank, else the default company's."""
+    chosen = t.spark.conf.get(TAX_ID_SETTING, None)
+    return default_tax_id(t) if chosen is None else chosen
 
 
 def requested_period(t: Tables, default: Callable[[Tables], Period]) -> Period:
-    """The period set for the session (start and end), else ``default`` of the tables."""
+    """The period set for the session; an end that is not set comes from ``default``."""
     start, end = t.spark.conf.get(START_SETTING, None), t.spark.conf.get(END_SETTING, None)
-    if start and end:
-        return as_date(start), as_date(end)
-    return default(t)
+    first, last = (None, None) if start and end else default(t)
+    return as_date(start) if start else first, as_date(end) if end else last
 
 
 def order_period(t: Tables) -> Period:
@@ -99,7 +103,10 @@ def latest_order_day(t: Tables) -> dt.date:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder below the shared folder for one run of a storing job."""
+    """The job's folder in the named store, else a new one below the shared folder."""
+    store = spark.conf.get(STORE_SETTING, None)
+    if store:
+        return f"{store.rstrip('/')}/{name}"
     return store_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
@@ -170,7 +177,8 @@ def return_chain_root(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_sales_forecast(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return forecast.daily_sales_forecast(t, *requested_period(t, order_period))
+    start, end = requested_period(t, lambda tables: (order_period(tables)[0], latest_order_day(tables)))
+    return forecast.daily_sales_forecast(t, start, end)
 
 
 # Product groups and products
@@ -349,7 +357,7 @@ def approx_distinct_customers(spark: SparkSession, source: str) -> DataFrame:
 
 def load_business_tables(spark: SparkSession, source: str) -> DataFrame:
     """Ingests the twelve extracts of the order, settlement, credit and ledger system."""
-    return ingest.load_business_tables(spark, source, run_folder(spark, "tables"), ingest.EXTRACT_TABLES)
+    return ingest.load_business_tables(spark, source, run_folder(spark, f"tables-{uuid.uuid4().hex}"), ingest.EXTRACT_TABLES)
 
 
 def report_bundle(spark: SparkSession, source: str) -> DataFrame:
@@ -407,3 +415,23 @@ def sales_by_operation(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_credit_balance(spark: SparkSession, source: str) -> DataFrame:
     return sales.customer_credit_balance(load_tables(spark, source))
+
+
+# Customers and users
+
+
+def customer_retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    return cohorts.customer_retention_cohorts(load_tables(spark, source))
+
+
+def apply_registry_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Applies the logged changes to the user registry and writes it as a new snapshot.
+
+    Log rows that are neither a change nor a report request are set aside beside it.
+    """
+    users, log = (spark.read.parquet(table_path(source, name)) for name in ("usuarios", "solicitacoes"))
+    folder = run_folder(spark, f"users-{uuid.uuid4().hex}")
+    known = F.coalesce(F.col("operacao").isin(*registry.CHANGES, "consultar"), F.lit(False))
+    log.where(~known).write.parquet(f"{folder}/rejected")
+    registry.apply_user_changes(users, log).write.parquet(f"{folder}/users")
+    return spark.read.parquet(f"{folder}/users")

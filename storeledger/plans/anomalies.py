@@ -2,8 +2,10 @@
 
 Each hand-entered cash or bank expense entry is compared with the history of its
 (tax ID, branch, account) before the entry's month: the mean and standard deviation of
-all earlier entries.  An entry is flagged when it lies more than ``threshold`` standard
-deviations from that mean and the history holds at least ``min_history`` entries.
+all earlier entries, also those before the requested period.  An entry is flagged when it
+lies more than ``threshold`` standard deviations from that mean; a history of (nearly) equal
+amounts counts as if it deviated by 1% of its mean.  Entries whose account has fewer than
+``min_history`` earlier entries cannot be judged: they are listed as such, not left out.
 
 The history is built from per-month partial sums (count, sum, sum of squares) and a
 running window over months, so an account with a very large share of the entries is
@@ -12,17 +14,22 @@ reduced to one row per month before any window or join sees it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.codes import month_start
-from storeledger.operators.scope import DateLike
+from storeledger.operators.scope import DateLike, as_date
 from storeledger.plans.expenses import bank_rows, cash_rows
 from storeledger.sources.tables import Tables
 
 GROUP = ["cgc", "FILIAL", "CONTACX"]
 DEFAULT_THRESHOLD = 3.0
 DEFAULT_MIN_HISTORY = 12
+LEAST_DEVIATION = 0.01
+FIRST_DAY = dt.date(1800, 1, 1)
+FLAGGED, TOO_NEW = "fora do padrao", "historico curto"
 
 
 def expense_entries(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
@@ -51,8 +58,8 @@ def monthly_history(entries: DataFrame) -> DataFrame:
         F.sum("s").over(earlier).alias("s_hist"),
         F.sum("ss").over(earlier).alias("ss_hist"),
     )
-    mean = F.col("s_hist") / F.col("n_hist")
-    variance = F.greatest(F.col("ss_hist") / F.col("n_hist") - mean * mean, F.lit(0.0))
+    mean = F.col("s_hist") / F.nullif("n_hist", F.lit(0))
+    variance = F.greatest(F.col("ss_hist") / F.nullif("n_hist", F.lit(0)) - mean * mean, F.lit(0.0))
     return history.select(*GROUP, "mes", "n_hist", mean.alias("media_hist"), F.sqrt(variance).alias("desvio_hist"))
 
 
@@ -63,14 +70,19 @@ def expense_anomalies(
     threshold: float = DEFAULT_THRESHOLD,
     min_history: int = DEFAULT_MIN_HISTORY,
 ) -> DataFrame:
-    """Entries of [start, end] far from their account's earlier history, with the score."""
-    entries = expense_entries(t, start, end)
+    """Entries of [start, end] far from their account's earlier history, or without enough.
+
+    ``situacao`` tells the two apart; ``z`` is the distance in deviations, NULL without history.
+    """
+    entries = expense_entries(t, FIRST_DAY, end)
     history = monthly_history(entries)
-    scored = entries.join(history, [*GROUP, "mes"]).where(F.col("n_hist") >= min_history)
-    score = F.when(F.col("desvio_hist") > 0, (F.col("x") - F.col("media_hist")) / F.col("desvio_hist"))
+    scored = entries.where(F.col("data") >= F.lit(as_date(start))).join(history, [*GROUP, "mes"])
+    spread = F.greatest("desvio_hist", F.abs("media_hist") * LEAST_DEVIATION, F.lit(LEAST_DEVIATION))
+    enough = F.col("n_hist") >= min_history
     return (
-        scored.withColumn("z", score)
-        .where(F.abs(F.col("z")) > threshold)
+        scored.withColumn("z", F.when(enough, (F.col("x") - F.col("media_hist")) / spread))
+        .where(~enough | (F.abs(F.col("z")) > threshold))
+        .withColumn("situacao", F.when(enough, FLAGGED).otherwise(TOO_NEW))
         .select(
             *GROUP,
             "DESCRICAO",
@@ -82,5 +94,6 @@ def expense_anomalies(
             F.round("media_hist", 4).alias("media_hist"),
             F.round("desvio_hist", 4).alias("desvio_hist"),
             F.round("z", 3).alias("z"),
+            "situacao",
         )
     )

@@ -2,7 +2,8 @@
 
 The estimator is a seasonal weekly average: the forecast for a future day is the mean
 net branch sales of the same weekday over the last ``weeks`` complete weeks before the
-forecast origin, days without sales counting as zero.  It needs only grouped sums, so
+forecast origin, days without sales counting as zero.  All tax IDs share the origin, the end
+of the requested period, so one late invoice cannot move a company's forecast.  It needs only grouped sums, so
 the history is reduced per (tax ID, weekday) on the executors and nothing is collected;
 each tax ID's forecast is independent of the others.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.operators.scope import DateLike
+from storeledger.operators.scope import DateLike, as_date
 from storeledger.plans.sales import daily_sales_summary
 from storeledger.sources.tables import Tables
 
@@ -30,14 +31,15 @@ def daily_net_sales(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
 
 
 def weekday_average_forecast(
-    history: DataFrame, horizon: int = DEFAULT_HORIZON, weeks: int = DEFAULT_WEEKS
+    history: DataFrame, last_day: DateLike, horizon: int = DEFAULT_HORIZON, weeks: int = DEFAULT_WEEKS
 ) -> DataFrame:
-    """Forecast ``horizon`` days after each tax ID's last day from a (cgc, dia, vendas) history.
+    """Forecast ``horizon`` days after ``last_day`` from a (cgc, dia, vendas) history.
 
-    Output: ``cgc, dia, dia_semana, previsao, origem`` where ``origem`` is the last
-    observed day and ``previsao`` the same-weekday mean of the trailing window.
+    Output: ``cgc, dia, dia_semana, previsao, origem`` where ``origem`` is the last day
+    and ``previsao`` the same-weekday mean of the trailing window.
     """
-    origin = history.groupBy("cgc").agg(F.max("dia").alias("origem"))
+    history = history.where(F.col("dia") <= F.lit(as_date(last_day)))
+    origin = history.select("cgc").distinct().withColumn("origem", F.lit(as_date(last_day)))
     window_days = weeks * 7
     recent = (
         history.join(origin, "cgc")
@@ -63,4 +65,4 @@ def daily_sales_forecast(
     t: Tables, start: DateLike, end: DateLike, horizon: int = DEFAULT_HORIZON, weeks: int = DEFAULT_WEEKS
 ) -> DataFrame:
     """Next ``horizon`` days of net sales per tax ID from the daily history of [start, end]."""
-    return weekday_average_forecast(daily_net_sales(t, start, end), horizon, weeks)
+    return weekday_average_forecast(daily_net_sales(t, start, end), end, horizon, weeks)

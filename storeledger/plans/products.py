@@ -5,6 +5,9 @@ on the full order key and to the product table; lines with an unknown product dr
 The group report takes operations flagged sale or return and adds lines as stored; the
 product reports take operations flagged sale (a return also flagged sale stays) and
 active products only.  Quantities and values are summed, then rounded once.
+
+Lines are summed per branch name and product code before they meet the product table: a
+best seller is then a few rows for each branch, not a large share of all lines in one task.
 """
 
 from __future__ import annotations
@@ -27,15 +30,21 @@ from storeledger.functions.predicates import (
 from storeledger.functions.formats import kg_text, product_label
 from storeledger.operators.ranking import rank_rows, top_k
 from storeledger.operators.scope import DateLike, as_date, branches, for_tax_id, in_period
+from storeledger.sources.schemas import ORDER_KEY
 from storeledger.sources.tables import Tables
 
-ORDER_KEY = ["codempresa", "tipopedido", "codpedido", "codcliente"]
-
 
 def order_lines(
-    t: Tables, start: DateLike | None, end: DateLike | None, branch_rows: DataFrame, operations: DataFrame
+    t: Tables,
+    start: DateLike | None,
+    end: DateLike | None,
+    branch_rows: DataFrame,
+    operations: DataFrame,
+    by_month: bool = False,
 ) -> DataFrame:
-    """Lines of invoiced orders with order date in the period, with branch and product.
+    """Summed lines of invoiced orders with order date in the period, with branch and product.
+
+    One row per tax ID, branch name, product row and, if asked, month of order (``mes``).
 
     Headers are filtered (invoice flag, period, branch, operation) before they meet the
     lines, so the line table is joined only to the headers that can contribute.
@@ -57,8 +66,15 @@ def order_lines(
         "quantidade",
         "totalrateado",
     )
+    keys = ["cgc", "nomeempresa", "codprod"]
+    sold = headers.join(lines, list(ORDER_KEY)).where(F.col("codprod").isNotNull())
+    if by_month:
+        sold, keys = sold.withColumn("mes", month_start("datapedido")), [*keys, "mes"]
+    sums = [F.sum(c).cast("decimal(28,4)").alias(c) for c in ("quantidade", "totalrateado")]
     products = t.produto.select("codprod", F.col("descricao").alias("descricao"), "codgrupo", "ativo")
-    return headers.join(lines, ORDER_KEY).join(products, "codprod")
+    if not sold.isStreaming:  # a stream keeps its sums once, by product, in its state
+        sold = sold.groupBy(*keys).agg(*sums)
+    return sold.join(products, "codprod")
 
 
 def group_operations(cdoperc: DataFrame) -> DataFrame:
@@ -75,8 +91,11 @@ def with_group_label(lines: DataFrame, gruprod: DataFrame) -> DataFrame:
     return lines.join(groups, "codgrupo", "left").withColumn("TEXTO_GRUPO", group_label("grupo"))
 
 
-def _group_lines(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame) -> DataFrame:
-    return with_group_label(order_lines(t, start, end, branch_rows, group_operations(t.cdoperc)), t.gruprod)
+def _group_lines(
+    t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame, by_month: bool = False
+) -> DataFrame:
+    lines = order_lines(t, start, end, branch_rows, group_operations(t.cdoperc), by_month)
+    return with_group_label(lines, t.gruprod)
 
 
 def sales_by_group_all_branches(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = None) -> DataFrame:
@@ -124,18 +143,16 @@ def group_ranking(by_group: DataFrame, partition: Sequence[str] = ("TEXTO_FILIAL
 
 def group_sales_by_month(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
     """Group quantity and value per tax ID, calendar month of order and branch, no subtotals."""
-    lines = _group_lines(t, start, end, branches(t.filiais))
+    lines = _group_lines(t, start, end, branches(t.filiais), by_month=True)
     return (
-        lines.groupBy("cgc", month_start("datapedido").alias("mes"), F.col("nomeempresa").alias("TEXTO_FILIAL"), "TEXTO_GRUPO")
+        lines.groupBy("cgc", "mes", F.col("nomeempresa").alias("TEXTO_FILIAL"), "TEXTO_GRUPO")
         .agg(F.sum("quantidade").alias("q"), F.sum("totalrateado").alias("v"))
         .select("cgc", "mes", "TEXTO_FILIAL", "TEXTO_GRUPO", round2("q").alias("QUANTIDADE_GRUPO"), round2("v").alias("VALOR_GRUPO"))
     )
 
 
 def _product_candidates(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    lines = order_lines(t, start, end, branch_rows, sale_operations(t.cdoperc)).where(active_product())
-    if "mes" in extra:
-        lines = lines.withColumn("mes", month_start("datapedido"))
+    lines = order_lines(t, start, end, branch_rows, sale_operations(t.cdoperc), "mes" in extra).where(active_product())
     return (
         lines.groupBy("cgc", *extra, F.col("nomeempresa").alias("TEXTO_NOMEEMPRESA"), "codprod", "descricao")
         .agg(F.sum("quantidade").alias("q"), F.sum("totalrateado").alias("v"))
@@ -216,7 +233,7 @@ def line_counts_by_product(t: Tables) -> DataFrame:
         "codempresa", code("tipopedido").alias("tipopedido"), "codpedido", "codcliente", "codprod"
     )
     known = lines.join(t.produto.select("codprod"), "codprod", "left_semi")
-    return known.join(headers, ORDER_KEY).groupBy("cgc", "codprod").agg(F.count(F.lit(1)).alias("linhas"))
+    return known.join(headers, list(ORDER_KEY)).groupBy("cgc", "codprod").agg(F.count(F.lit(1)).alias("linhas"))
 
 
 def approx_top_products(t: Tables, k: int = 20) -> DataFrame:

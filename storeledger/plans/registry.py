@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def company_by_tax_id(companies: DataFrame, key: str = "cnpj") -> DataFrame:
     """The first record (smallest ``pos``) for each non-NULL key, compared exactly."""
     others = [c for c in companies.columns if c not in ("pos", key)]
@@ -66,15 +65,26 @@ def delete_records(registry: DataFrame, keys: DataFrame, key: str = "cnpj") -> D
 def user_companies(users: DataFrame, companies: DataFrame) -> DataFrame:
     """Each user's linked companies in link order, repeats kept, unknown links dropped.
 
-    One row per resolved link: ``ordem`` numbers the resolved links 1..n per user,
-    ``vinculo`` is the link's position in the user's list.  No password is read or shown.
+    One row per resolved link: ``ordem`` numbers the resolved links 1..n per user record
+    (``usuario_pos``), ``vinculo`` is the link's position in the user's list.  Usernames may
+    repeat; ``usuario_primeiro`` marks the first record of a name, the one that lookups by
+    name use.  No password is read or shown.
     """
-    links = users.select("username", "email", "is_admin", F.posexplode("empresas_vinculos").alias("vinculo", "cnpj"))
+    first_record = users.groupBy(F.col("username").alias("_nome")).agg(F.min("pos").alias("_primeiro"))
+    links = (
+        users.join(first_record, F.col("username").eqNullSafe(F.col("_nome")))
+        .select(
+            "username",
+            F.col("pos").alias("usuario_pos"),
+            (F.col("pos") == F.col("_primeiro")).alias("usuario_primeiro"),
+            F.posexplode("empresas_vinculos").alias("vinculo", "cnpj"),
+        )
+    )
     first = company_by_tax_id(companies).select(
         F.col("pos").alias("empresa_pos"), "cnpj", "nome", "urlapi"
     )
     resolved = links.join(first, "cnpj")
-    order = Window.partitionBy("username").orderBy("vinculo")
+    order = Window.partitionBy("usuario_pos").orderBy("vinculo")
     return resolved.select(
         "username",
         F.row_number().over(order).alias("ordem"),
@@ -83,19 +93,22 @@ def user_companies(users: DataFrame, companies: DataFrame) -> DataFrame:
         "nome",
         "cnpj",
         "urlapi",
+        "usuario_pos",
+        "usuario_primeiro",
     )
 
 
 def default_company(users: DataFrame, linked: DataFrame) -> DataFrame:
-    """Each user's first resolved company; users without one get NULLs."""
-    first = linked.where(F.col("ordem") == 1).drop("ordem", "vinculo")
-    return users.select("username").join(first, "username", "left")
+    """Each user record's first resolved company; users without one get NULLs."""
+    first = linked.where(F.col("ordem") == 1).drop("username", "ordem", "vinculo", "usuario_primeiro")
+    named = users.select("username", F.col("pos").alias("usuario_pos"))
+    return named.join(first, "usuario_pos", "left").drop("usuario_pos")
 
 
 def company_by_name(linked: DataFrame, username: str, name: str) -> DataFrame:
     """The first of a user's resolved companies with the given name (no row if none)."""
-    matches = linked.where((F.col("username") == username) & (F.col("nome") == name))
-    return matches.orderBy("ordem").limit(1)
+    matches = linked.where(F.col("usuario_primeiro") & (F.col("username") == username) & (F.col("nome") == name))
+    return matches.orderBy("ordem").limit(1).drop("usuario_pos", "usuario_primeiro")
 
 
 def company_settings(companies: DataFrame) -> DataFrame:
@@ -105,7 +118,7 @@ def company_settings(companies: DataFrame) -> DataFrame:
 
 def allowed_tax_ids(linked: DataFrame, username: str | None = None) -> DataFrame:
     """The (trimmed) tax IDs each user, or one user, may see."""
-    allowed = linked.select("username", F.rtrim("cnpj").alias("cgc"))
+    allowed = linked.where("usuario_primeiro").select("username", F.rtrim("cnpj").alias("cgc"))
     if username is not None:
         allowed = allowed.where(F.col("username") == username)
     return allowed.distinct()
@@ -115,3 +128,57 @@ def scope_to_user(report: DataFrame, linked: DataFrame, username: str, tax_col:
     """Report rows whose tax ID the user is linked to: the company picker as a row filter."""
     allowed = allowed_tax_ids(linked, username).select(F.col("cgc").alias("_permitido"))
     return report.join(allowed, F.rtrim(report[tax_col]) == allowed["_permitido"], "left_semi")
+
+
+USER_FIELDS = ["username", "email", "is_admin", "empresas_vinculos"]
+CHANGES = ("incluir", "alterar", "excluir")
+
+
+def apply_user_changes(users: DataFrame, log: DataFrame) -> DataFrame:
+    """The user registry after a log of changes, applied in the order of their ``id``.
+
+    ``incluir`` appends a record, ``alterar`` replaces the first of its username in place,
+    ``excluir`` removes all of its username; other operations change nothing.  Usernames do
+    not affect each other, so the last deletion of each says which records remain, and only
+    the last replacement after it, and after the first remaining record, has an effect.
+
+    ``users`` has ``posicao`` and the user fields; the result has ``ordem``, from 1 without
+    gaps, instead.
+    """
+    change = F.struct(*USER_FIELDS)
+    last = log.groupBy(F.col("username").alias("_nome")).agg(
+        F.max(F.when(F.col("operacao") == "excluir", F.col("id"))).alias("_excluido"),
+        F.max(F.when(F.col("operacao") == "alterar", F.struct("id", change.alias("registro")))).alias("_alterado"),
+    )
+    stored = users.select(F.lit(0).alias("origem"), F.col("posicao").alias("lugar"), change.alias("registro"))
+    added = log.where("operacao = 'incluir'").select(
+        F.lit(1).alias("origem"), F.col("id").alias("lugar"), change.alias("registro")
+    )
+    # A stored record is older than any change.
+    since = F.when(F.col("origem") == 1, F.col("lugar"))
+    remaining = (
+        stored.unionByName(added)
+        .join(last, F.col("registro.username") == F.col("_nome"), "left")
+        .where(F.col("_excluido").isNull() | F.coalesce(since > F.col("_excluido"), F.lit(False)))
+    )
+    first = F.row_number().over(Window.partitionBy("registro.username").orderBy("origem", "lugar")) == 1
+    later = F.col("_alterado").isNotNull()
+    for earlier in (F.col("_excluido"), since):
+        later = later & (earlier.isNull() | (F.col("_alterado.id") > earlier))
+    final = remaining.withColumn("_primeiro", first).select(
+        "origem",
+        "lugar",
+        F.when(F.col("_primeiro") & later, F.col("_alterado.registro")).otherwise(F.col("registro")).alias("registro"),
+    )
+    return _numbered(final, ["origem", "lugar"]).select("ordem", "registro.*")
+
+
+def _numbered(rows: DataFrame, order: list[str], block: int = 100_000) -> DataFrame:
+    """``ordem`` from 1 without gaps: counted in blocks of places, so no task sorts all rows."""
+    blocks = [order[0], F.floor(F.col(order[1]) / block).alias("_bloco")]
+    before = Window.orderBy(order[0], "_bloco").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_linhas"))
+    starts = sizes.select(order[0], "_bloco", F.coalesce(F.sum("_linhas").over(before), F.lit(0)).alias("_antes"))
+    inside = Window.partitionBy(order[0], "_bloco").orderBy(order[1])
+    placed = rows.withColumn("_bloco", F.floor(F.col(order[1]) / block)).withColumn("_n", F.row_number().over(inside))
+    return placed.join(starts, [order[0], "_bloco"]).withColumn("ordem", (F.col("_antes") + F.col("_n")).cast("bigint"))

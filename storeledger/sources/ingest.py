@@ -31,7 +31,7 @@ CLUSTER_COLUMNS = {
 
 # The extracts delivered by the order, settlement, credit and ledger system.  Product
 # groups come with the product catalogue and can be ingested by name the same way.
-EXTRACT_TABLES = tuple(name for name in BUSINESS_TABLES if name != "gruprod")
+EXTRACT_TABLES = tuple(BUSINESS_TABLES)
 
 
 class SchemaMismatch(ValueError):

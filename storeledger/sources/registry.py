@@ -47,10 +47,10 @@ def _read(spark: SparkSession, path: str, kind: str, layout: str) -> DataFrame:
     record = DOCUMENTS[kind]
     if layout == "document":
         document_schema = StructType([StructField(kind, ArrayType(record))])
-        document = spark.read.schema(document_schema).option("multiLine", True).json(path)
+        document = spark.read.schema(document_schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
         return document.select(F.posexplode(kind).alias("pos", "r")).select(F.col("pos").cast("bigint"), "r.*")
     if layout == "lines":
-        return spark.read.schema(StructType([StructField("pos", LongType()), *record.fields])).json(path)
+        return spark.read.schema(StructType([StructField("pos", LongType()), *record.fields])).option("mode", "FAILFAST").json(path)
     raise ValueError(f"unknown registry layout {layout!r}")
 
 

@@ -2,7 +2,7 @@
 
 Amounts may be a JSON number in one object and a decimal string in another; both read
 as text and are cast to the declared type, so text that is not a number fails the job
-(ANSI cast) instead of turning into NULL.  Codes stay text and keep leading zeros.
+(ANSI cast) instead of turning into NULL.  A damaged file fails it, too.  Codes stay text and keep leading zeros.
 """
 
 from __future__ import annotations
@@ -25,5 +25,5 @@ EXPENSE_REPORT_TYPES: dict[str, DataType] = {
 def read_report_json(spark: SparkSession, path: str, types: Mapping[str, DataType] = EXPENSE_REPORT_TYPES) -> DataFrame:
     """One row per object of the saved arrays, each column cast to ``types``."""
     as_text = StructType([StructField(name, StringType()) for name in types])
-    raw = spark.read.schema(as_text).option("multiLine", True).json(path)
+    raw = spark.read.schema(as_text).option("multiLine", True).option("mode", "FAILFAST").json(path)
     return raw.select([F.col(name).cast(dtype).alias(name) for name, dtype in types.items()])

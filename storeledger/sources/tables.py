@@ -15,8 +15,12 @@ def table_path(source: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One business table, read with its declared schema (no inference, no footer merge)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+    """One business table with its declared columns; a missing one is an error, not NULL."""
+    found = spark.read.parquet(table_path(source, name))
+    missing = [field.name for field in SCHEMAS[name] if field.name not in found.columns]
+    if missing:
+        raise ValueError(f"{table_path(source, name)} lacks the columns {', '.join(missing)}")
+    return found.select([found[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[name]])
 
 
 class Tables:

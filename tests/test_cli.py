@@ -13,11 +13,6 @@ def test_every_job_is_listed():
     assert "default_tax_id" not in names
 
 
-def test_period_needs_both_ends():
-    with pytest.raises(SystemExit):
-        cli.main(["sales_summary", "/nowhere", "--start", "2024-01-01"])
-
-
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         cli.main(["no_such_job", "/nowhere"])

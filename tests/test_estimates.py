@@ -74,7 +74,7 @@ def test_forecast_equals_brute_force(t):
     assert len(result) == 14 * len(series)
     for r in result:
         days = series[r.cgc]
-        origin = max(days)
+        origin = end
         assert r.origem == origin
         same_weekday = [
             days.get(origin - dt.timedelta(days=k)) or 0
@@ -96,13 +96,17 @@ def test_anomalies_equal_brute_force(t):
         for e in rows:
             earlier = [o.x for o in rows if o.mes < e.mes]
             if len(earlier) < anomalies.DEFAULT_MIN_HISTORY:
+                expected.add((e.cgc, e.FILIAL, e.CONTACX, e.data, round(e.x, 4), anomalies.TOO_NEW))
                 continue
             mean = sum(earlier) / len(earlier)
             sd = math.sqrt(max(sum(v * v for v in earlier) / len(earlier) - mean * mean, 0.0))
-            if sd > 0 and abs((e.x - mean) / sd) > anomalies.DEFAULT_THRESHOLD:
-                expected.add((e.cgc, e.FILIAL, e.CONTACX, e.data, round(e.x, 4)))
-    got = {
-        (r.cgc, r.FILIAL, r.CONTACX, r.data, round(float(r.valor), 4))
-        for r in anomalies.expense_anomalies(t, start, end).collect()
-    }
-    assert got == expected
+            if abs(e.x - mean) / max(sd, abs(mean) / 100, 0.01) > anomalies.DEFAULT_THRESHOLD:
+                expected.add((e.cgc, e.FILIAL, e.CONTACX, e.data, round(e.x, 4), anomalies.FLAGGED))
+
+    def flags(first):
+        found = anomalies.expense_anomalies(t, first, end).collect()
+        return {(r.cgc, r.FILIAL, r.CONTACX, r.data, round(float(r.valor), 4), r.situacao) for r in found}
+
+    assert flags(start) == expected
+    month = dt.date(2024, 11, 1)
+    assert flags(month) == {flag for flag in expected if flag[3] >= month}

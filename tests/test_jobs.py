@@ -1,7 +1,10 @@
 """Ready-to-run jobs take their request from the session settings when given."""
 
+import datetime as dt
 import os
 
+import pytest
+
 from storeledger import jobs
 from storeledger.plans import expenses, sales
 from storeledger.sources.tables import load_tables
@@ -31,3 +34,40 @@ def test_defaults_are_the_first_branch_and_the_whole_history(spark, data_dir):
     start, end = jobs.requested_period(t, jobs.order_period)
     dates = t.pedidoc.selectExpr("min(least(datapedido, coalesce(datafatura, datapedido))) AS a", "max(greatest(datapedido, coalesce(datafatura, datapedido))) AS b").first()
     assert (start, end) == (dates.a, dates.b)
+
+
+def test_one_end_of_the_period_and_a_blank_tax_id_count(spark, data_dir):
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    start, end = jobs.order_period(t)
+    chosen = {jobs.START_SETTING: "2024-12-01", jobs.TAX_ID_SETTING: ""}
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
+    try:
+        assert jobs.requested_period(t, jobs.order_period) == (dt.date(2024, 12, 1), end)
+        assert jobs.requested_tax_id(t) == ""
+    finally:
+        for key in chosen:
+            spark.conf.unset(key)
+
+
+def test_a_missing_column_is_an_error(spark, data_dir, scratch):
+    source = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    source.cdoperc.drop("devvenda").write.parquet(f"{scratch}/cdoperc.parquet")
+    with pytest.raises(ValueError, match="devvenda"):
+        load_tables(spark, scratch)["cdoperc"]
+
+
+def test_a_named_store_is_continued(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    chosen = {jobs.STORE_SETTING: scratch, jobs.START_SETTING: "2024-01-01", jobs.END_SETTING: "2024-01-10"}
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
+    try:
+        first = jobs.daily_sales_summary(spark, source).collect()
+        spark.conf.set(jobs.START_SETTING, "2024-01-11")
+        spark.conf.set(jobs.END_SETTING, "2024-01-20")
+        both = jobs.daily_sales_summary(spark, source).collect()
+    finally:
+        for key in chosen:
+            spark.conf.unset(key)
+    assert first and len(both) > len(first) and set(first) <= set(both)

@@ -5,6 +5,7 @@ The documents below are made up for the tests; tax IDs, names and addresses are
 
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,48 @@ def test_scope_to_user(spark, users, companies):
     report = spark.createDataFrame([("00000000000001 ", 1), ("00000000000003", 2)], "cgc string, v int")
     assert [r.v for r in registry.scope_to_user(report, linked, "u1").collect()] == [1]
     assert registry.scope_to_user(report, linked, "u2").count() == 0
+
+
+def test_users_of_one_name_keep_their_own_links(spark, companies):
+    # Made-up users: two records share a name, and the first has no link at all.
+    rows = [(0, "ana", ["00000000000001"]), (1, "ana", ["00000000000002"]), (2, "bia", []), (3, "bia", ["00000000000001"])]
+    users = spark.createDataFrame(rows, "pos long, username string, empresas_vinculos array<string>")
+    linked = registry.user_companies(users, companies)
+    assert sorted((r.usuario_pos, r.ordem, r.nome) for r in linked.collect()) == [(0, 1, "Loja A"), (1, 1, "Loja B"), (3, 1, "Loja A")]
+    defaults = sorted((r.username, r.nome or "") for r in registry.default_company(users, linked).collect())
+    assert defaults == [("ana", "Loja A"), ("ana", "Loja B"), ("bia", ""), ("bia", "Loja A")]
+    report = spark.createDataFrame([("00000000000001", 1), ("00000000000002", 2)], "cgc string, v int")
+    assert [r.v for r in registry.scope_to_user(report, linked, "ana").collect()] == [1]
+    assert registry.scope_to_user(report, linked, "bia").count() == 0
+
+
+def test_a_damaged_document_fails(spark, tmp_path):
+    # Made-up document, cut off in the middle on purpose.
+    (tmp_path / "companies.json").write_text('{"companies": [{"nome": "Loja A", "cnpj": "000')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        docs.read_companies(spark, str(tmp_path / "companies.json")).collect()
+
+
+def test_changes_apply_one_after_another(spark):
+    # Made-up registry and log, against a list that is edited step by step.
+    rng = random.Random(4)
+    for _ in range(4):
+        names = "abcdef"
+        users = [(i, rng.choice(names), f"s{i}", False, [str(i)]) for i in range(8)]
+        operations = ["incluir", "alterar", "excluir", "consultar", None, "Excluir"]
+        log = [(i, rng.choice(operations), rng.choice(names), f"c{i}", None, None) for i in range(40)]
+        expected = [user[1:] for user in users]
+        for _, operation, *record in log:
+            same = [i for i, user in enumerate(expected) if user[0] == record[0]]
+            if operation == "incluir":
+                expected.append(tuple(record))
+            elif operation == "alterar" and same:
+                expected[same[0]] = tuple(record)
+            elif operation == "excluir":
+                expected = [user for user in expected if user[0] != record[0]]
+        fields = "username string, email string, is_admin boolean, empresas_vinculos array<string>"
+        found = registry.apply_user_changes(
+            spark.createDataFrame(users, f"posicao long, {fields}"),
+            spark.createDataFrame(log, f"id long, operacao string, {fields}"),
+        ).orderBy("ordem")
+        assert [tuple(row) for row in found.collect()] == [(i + 1, *user) for i, user in enumerate(expected)]
