@@ -79,3 +79,15 @@ def test_plans_need_no_broadcast(spark, t, name):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "SortMergeJoin" in text
+
+
+def test_lines_are_summed_before_they_meet_the_products(spark, t):
+    """Below the exchange on the product code there are sums, not single order lines."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = products.product_sales(t, START, END)._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moves = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(codprod#" in line]
+    assert any("HashAggregate" in line for line in plan[moves[0] : moves[0] + 3])
