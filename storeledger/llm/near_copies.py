@@ -7,8 +7,10 @@ shared weight over the joint weight, is 0.8 or more.
 1. Document frequencies of words, in a table of fixed size, give the weights.
 2. Improved consistent weighted sampling picks 64 runs of each text, one per class of runs
    (an empty class borrows from another); bands of four picks are the keys of buckets.
-3. In every bucket, texts are compared with chosen members of it; true links are kept.
-4. Linked texts, and exact copies, are one class, named by its smallest document id.
+3. In every bucket, texts are compared with two chosen members of it; true links are kept.
+4. Where a bucket still holds texts of several linked groups, sketches of the picks are
+   compared in blocks across the groups, and texts with like sketches are compared, too.
+5. Linked texts, and exact copies, are one class, named by its smallest document id.
 
 Texts without words are near to nothing, and each is a class of its own.  Rows without an
 id take part; a class of only such rows has a null name.  An empty table stays empty.
@@ -30,6 +32,8 @@ from storeledger.session import shared_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 PICKS, BAND = 64, 4
+#: Members of a bucket whose sketches are compared in one task with as many others.
+BLOCK = 1024
 #: Words share so many counters of document frequency.
 COUNTERS = 1 << 18
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -81,8 +85,8 @@ def _uniform(bits: np.ndarray, high: bool) -> np.ndarray:
     return (part.astype(np.float64) + 0.5) / 2**32
 
 
-def _picks(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Picks by text (0 where a text has no words), and whether it has words."""
+def _picks(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Picks by text (0 where a text has no words), whether it has words, and its weight."""
     row, key, times, weight = _shingles(texts, weights)
     one, two, three = mix(key + _ODD), mix(key ^ _ODD), mix(key + _ODD + _ODD)
     r = -np.log(_uniform(one, True) * _uniform(one, False))
@@ -104,25 +108,74 @@ def _picks(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
         turn += 1
         source = (mix(np.arange(PICKS, dtype=np.uint64) * _ODD + np.uint64(turn)) % np.uint64(PICKS)).astype(np.int64)
         filled = np.where(missing, picks[:, source], filled)
-    return filled, ~wordless
+    return filled, ~wordless, np.bincount(row, times * weight, minlength=len(texts))
 
 
 def bucket_keys(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``node`` and its bucket keys, for texts with words; ``docs`` has node and text."""
+    """``node``, its bucket keys, its sketch (a byte of each pick) and its weight; for texts with words."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                picks, worded = _picks(part.column(1), weights)
+                picks, worded, weight = _picks(part.column(1), weights)
                 bands = picks[worded].reshape(-1, PICKS // BAND, BAND)
                 key = np.broadcast_to(np.arange(PICKS // BAND, dtype=np.uint64), bands.shape[:2])
                 for place in range(BAND):
                     key = mix(key * _ODD + bands[:, :, place])
                 ends = np.arange(len(key) + 1, dtype=np.int32) * (PICKS // BAND)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(key.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0).filter(pa.array(worded)), lists], ["node", "buckets"])
+                bytes_ = (picks[worded] >> np.uint64(8)).astype(np.uint8)
+                sketch = pa.array([row.tobytes() for row in bytes_], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).filter(pa.array(worded)), lists, sketch, pa.array(weight[worded])],
+                    ["node", "buckets", "sketch", "weight"],
+                )
+
+    return docs.select("node", "text").mapInArrow(keys, "node long, buckets array<long>, sketch binary, weight double")
+
+
+def _alike_across(cell: pa.Table, similarity: float) -> pa.Table:
+    """Pairs that may be similar, of different groups and, unless the cell is one block, blocks."""
+    node, root, block, weight = (cell.column(name).to_numpy() for name in ("node", "root", "block", "weight"))
+    sketch = np.frombuffer(b"".join(cell.column("sketch").to_pylist()), np.uint8).reshape(-1, PICKS)
+    # Three deviations below the picks that texts of the least similarity share.
+    least = PICKS * similarity - 3 * np.sqrt(PICKS * similarity * (1 - similarity))
+    one_block = cell.column("low")[0] == cell.column("high")[0]
+    found = [np.empty((2, 0), np.int64)]
+    for at in range(0, len(node), 32):
+        part = slice(at, at + 32)
+        alike = (sketch[part, None, :] == sketch[None, :, :]).sum(axis=2) >= least
+        alike &= (root[part, None] != root) & (node[part, None] > node)
+        # The lighter text is all that two can share.
+        alike &= np.minimum(weight[part, None], weight) >= similarity * np.maximum(weight[part, None], weight) - 1e-6
+        if not one_block:
+            alike &= block[part, None] != block
+        a, b = np.nonzero(alike)
+        found.append(np.stack([node[part][a], node[b]]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _pairs_across(shared: DataFrame, sketches: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) with like sketches that share a bucket but no group of linked texts."""
+    groups = linked_groups(links, "a", "b")
+    placed = shared.join(groups, "node", "left").select("bucket", "size", "node", F.coalesce("root", "node").alias("root"))
+    several = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
+    blocks = F.ceil(F.col("size") / BLOCK)
+    cells = (
+        placed.join(several.select("bucket"), "bucket")
+        .join(sketches, "node")
+        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .select("bucket", "low", "high", "block", "node", "root", "sketch", "weight")
+    )
+
+    def alike(cell: pa.Table) -> pa.Table:
+        return _alike_across(cell, similarity)
 
-    return docs.select("node", "text").mapInArrow(keys, "node long, buckets array<long>")
+    return cells.groupBy("bucket", "low", "high").applyInArrow(alike, "a long, b long").distinct()
 
 
 def _similar(pairs: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
@@ -153,28 +206,38 @@ def near_copy_links(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shared_dir(docs.sparkSession)
     weights = word_weights(docs)
     # Exact copies have the same keys and meet here, before the keys are spread out.
-    buckets = (
-        bucket_keys(docs, weights)
-        .groupBy("node")
-        .agg(F.any_value("buckets").alias("buckets"))
-        .select("node", F.explode("buckets").alias("bucket"))
-        .checkpoint()
-    )
-    # Two members stand for a bucket: those first and last in an order of their own hashes.
-    order = F.struct(F.xxhash64("node").alias("at"), "node")
+    found = bucket_keys(docs, weights)
+    keys = found.groupBy("node").agg(*(F.any_value(c).alias(c) for c in found.columns[1:])).checkpoint()
+    buckets = keys.select("node", F.explode("buckets").alias("bucket"))
+    # Two members stand for a bucket.  One shares the most buckets with others: the text that
+    # the copies in a group were made from, which is nearer to each than they are to each other.
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = buckets.join(sizes, "bucket").checkpoint()
+    company = shared.groupBy("node").agg(F.sum("size").alias("company"))
+    at = F.xxhash64("node")
     hubs = (
-        buckets.groupBy("bucket")
-        .agg(F.min(order).alias("low"), F.max(order).alias("high"))
-        .where("low.node <> high.node")
-        .select("bucket", F.explode(F.array("low.node", "high.node")).alias("hub"))
+        shared.join(company, "node")
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("company", at.alias("at"), "node")).alias("central"),
+            F.min(F.struct(at.alias("at"), "node")).alias("low"),
+        )
+        .select("bucket", F.explode(F.array_distinct(F.array("central.node", "low.node"))).alias("hub"))
     )
     pairs = (
-        buckets.join(hubs, "bucket")
+        shared.join(hubs, "bucket")
         .where("node <> hub")
         .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
         .distinct()
         .checkpoint()
     )
+    links = _checked(docs, pairs, weights, similarity).checkpoint()
+    across = _pairs_across(shared, keys.drop("buckets"), links, similarity).checkpoint()
+    return links.unionByName(_checked(docs, across, weights, similarity))
+
+
+def _checked(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are near copies."""
     members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = docs.select("node", "text").join(members, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     of_a, of_b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))

@@ -145,3 +145,13 @@ def test_archive_round_trip(spark):
     assert [row.page_id for row in found] == [5]
     empty = capture_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"))
     assert capture_archive.read_archive(empty).count() == 0
+
+
+def test_near_copies_are_found_among_many_texts_with_one_long_passage(spark):
+    passage = " ".join(f"shared{n}" for n in range(60))
+    rows = []
+    for n in range(80):
+        own = " ".join(f"own{n}x{k}" for k in range(40))
+        rows += [(2 * n, f"{passage} {own}"), (2 * n + 1, f"{passage} {own} end{n}")]
+    found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.class_id for row in found} == {n: n - n % 2 for n in range(160)}
