@@ -231,7 +231,7 @@ def near_copy_links(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         .distinct()
         .checkpoint()
     )
-    links = _checked(docs, pairs, weights, similarity).checkpoint()
+    links = _checked(docs, pairs, weights, similarity)
     across = _pairs_across(shared, keys.drop("buckets"), links, similarity).checkpoint()
     return links.unionByName(_checked(docs, across, weights, similarity))
 
@@ -241,7 +241,7 @@ def _checked(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, similarity:
     members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = docs.select("node", "text").join(members, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     of_a, of_b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
-    return _similar(pairs.join(of_a, "a").join(of_b, "b"), weights, similarity)
+    return _similar(pairs.join(of_a, "a").join(of_b, "b"), weights, similarity).checkpoint()
 
 
 _WORDED = r"[^\x20\x09-\x0D]"
