@@ -3,9 +3,10 @@
 Words and word pairs of the training documents are counted exactly, then stored by the
 logarithm of their count: an n-gram of level q is put into the filter q times, as (n-gram, 1)
 to (n-gram, q), and its count is read back by asking for level after level until one is
-missing.  The filter is cut into segments by hash, each built by one task, and travels to
-the workers.  It grows with the corpus up to a fixed size; beyond that, each segment keeps
-its most frequent n-grams.
+missing.  The filter grows with the corpus.  It is cut into segments by hash, each built by
+one task and stored in the shared folder.  A filter of moderate size travels to the workers;
+of a larger one the segments stay apart, and the n-grams to look up travel to them.  Scores
+are the same either way.
 
 A document's ``score`` is the log10 probability of its words and an end mark, each given the
 word before: pair counts smoothed by word counts.  ``base_score`` uses exact counts of single
@@ -16,20 +17,25 @@ Null and empty texts consist of the end mark.  Without training documents all co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.words import SPACED, mix, slices, words_of
 from storeledger.session import shared_dir
 
-#: Filter size in bytes for each stored level of an n-gram, and in all.
-BYTES_A_LEVEL, MOST_BYTES = 1.0, 128 << 20
+#: Filter size in bytes for each stored level of an n-gram.
+BYTES_A_LEVEL = 1.0
+#: Filters up to this size travel to the workers.
+MOST_BYTES = 128 << 20
 #: Text bytes whose n-grams one segment holds.
 SEGMENT_TEXT = 4 << 20
+#: Text bytes that are scored at a time.
+PART_TEXT = 2 << 20
 #: Words whose exact counts travel to the workers, at most; words seen once never do.
 MOST_WORDS = 2_000_000
 #: Share of a word's probability that its pair with the word before has; the rest is its own.
@@ -69,13 +75,9 @@ def _cell(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) ->
     return place.astype(np.int64), mask
 
 
-def _filled(keys: np.ndarray, counts: np.ndarray, most_cells: int) -> np.ndarray:
-    """The filter segment of some n-grams; the rarest stay out if it would be too large."""
+def _filled(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The filter segment of some n-grams."""
     levels = np.frexp(counts.astype(float))[1]
-    order = np.argsort(-levels, kind="stable")
-    keys, levels = keys[order], levels[order]
-    fit = int(np.searchsorted(np.cumsum(levels), most_cells * 8 / BYTES_A_LEVEL, side="right"))
-    keys, levels = keys[:fit], levels[:fit]
     cells = np.zeros(max(1, int(levels.sum() * BYTES_A_LEVEL / 8)), np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         place, mask = _cell(keys[levels >= level], level, len(cells))
@@ -103,39 +105,96 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first, dtype=np.uint64) if len(first) else counts
 
 
-def ngram_filter(texts: DataFrame, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """(cells, starts of segments) of the filter over all words and pairs of ``texts.text``."""
-    most_cells = MOST_BYTES // 8 // segments
+def _by_segment(keys: np.ndarray, segments: int, *columns: np.ndarray) -> list[pa.Array]:
+    """The segments that sorted keys fall into, and each column's bytes for each of them."""
+    found, first = np.unique(_segment(keys, segments), return_index=True)
+    edges = [*first.tolist(), len(keys)]
+    packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)], pa.binary()) for x in columns]
+    return [pa.array(found, pa.int64()), *packed]
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _ngrams(part: pa.Array) -> np.ndarray:
+    """Keys of all words and pairs of some texts, and of their beginnings."""
+    _, key, before = _tokens(part)
+    return np.concatenate([_pair_keys(before, key), mix(key), np.repeat(mix(_BEGIN[None]), len(part))])
+
+
+def ngram_filter(texts: DataFrame, segments: int) -> DataFrame:
+    """The filter over all words and pairs of ``texts.text``: ``cells`` by ``segment``, stored."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                _, key, before = _tokens(part.column(0))
-                found = np.concatenate([_pair_keys(before, key), mix(key), np.repeat(mix(_BEGIN[None]), part.num_rows)])
+                found = _ngrams(part.column(0))
                 keys, counts = _merged(found, np.ones(len(found), np.uint32))
-                counts = counts.astype(np.uint32)
-                edges = np.searchsorted(_segment(keys, segments), np.arange(segments + 1))
-                packed = [[x[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)] for x in (keys, counts)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(segments), pa.int32()), *(pa.array(x, pa.binary()) for x in packed)],
-                    names=["segment", "keys", "counts"],
-                )
+                packed = _by_segment(keys, segments, keys, counts.astype(np.uint32))
+                yield pa.RecordBatch.from_arrays(packed, names=["segment", "keys", "counts"])
 
     def build(group: pa.Table) -> pa.Table:
-        keys, counts = (
-            np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
-            for name, kind in (("keys", np.uint64), ("counts", np.uint32))
-        )
-        cells = _filled(*_merged(keys, counts), most_cells)
+        cells = _filled(*_merged(_joined(group.column("keys"), np.uint64), _joined(group.column("counts"), np.uint32)))
         return pa.table({"segment": group.column("segment").slice(0, 1), "cells": pa.array([cells.tobytes()])})
 
-    packed = texts.select("text").mapInArrow(count, "segment int, keys binary, counts binary")
-    table = packed.groupBy("segment").applyInArrow(build, "segment int, cells binary").toArrow()
+    packed = texts.select("text").mapInArrow(count, "segment long, keys binary, counts binary")
+    return packed.groupBy("segment").applyInArrow(build, "segment long, cells binary").checkpoint()
+
+
+def _whole_filter(stored: DataFrame, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """(cells, starts of segments) of a stored filter."""
+    table = stored.toArrow()
     found = dict(zip(table.column("segment").to_pylist(), table.column("cells").to_pylist(), strict=True))
     parts = [np.frombuffer(found.get(i, bytes(8)), np.uint64) for i in range(segments)]
     return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])])
 
 
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """The rows with ``part``, a number that neighbours share whose texts are scored together, stored."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = TaskContext.get().partitionId() << 32
+        for part in (part for batch in batches for part in slices(batch, "text", PART_TEXT)):
+            at += 1
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(part.num_rows, at))], names=names)
+
+    names = [*rows.columns, "part"]
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    return rows.mapInArrow(number, f"{fields}, part long").checkpoint()
+
+
+def _looked_up(parts: DataFrame, stored: DataFrame, segments: int) -> DataFrame:
+    """Filter counts of the n-grams of each part, found where the segments are."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+            for a, b in zip(edges, edges[1:], strict=False):
+                if a < b:
+                    keys = np.unique(_ngrams(batch.column(1).slice(a, b - a)))
+                    segment, packed = _by_segment(keys, segments, keys)
+                    part = pa.array(np.full(len(segment), numbers[a]))
+                    yield pa.RecordBatch.from_arrays([part, segment, packed], names=["part", "segment", "keys"])
+
+    def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
+        cells = _joined(segment.column("cells"), np.uint64) if segment.num_rows else np.zeros(1, np.uint64)
+        keys = _joined(asked.column("keys"), np.uint64)
+        # A single segment holds them all, so its number does not matter here.
+        counts = _count_of(keys, cells, np.array([0, len(cells)])).astype(np.float64)
+        ends = np.cumsum([len(x) // 8 for x in asked.column("keys").to_pylist()])
+        found = [x.tobytes() for x in np.split(counts, ends[:-1])] if len(ends) else []
+        return pa.table({"part": asked.column("part"), "keys": asked.column("keys"), "counts": pa.array(found, pa.binary())})
+
+    asked = parts.select("part", "text").mapInArrow(ask, "part long, segment long, keys binary")
+    return (
+        asked.groupBy("segment")
+        .cogroup(stored.groupBy("segment"))
+        .applyInArrow(answer, "part long, keys binary, counts binary")
+    )
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """Exact count ``n`` of every word, and of the end mark, by ``word`` (a 64-bit key)."""
 
@@ -155,7 +214,9 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     rows = docs.select(docs[key].alias("key"), training.alias("training"), docs[text].alias("text"))
     taught = rows.where("training")
     size = taught.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    cells, starts = ngram_filter(taught, int(size // SEGMENT_TEXT) + 1)
+    segments = int(size // SEGMENT_TEXT) + 1
+    stored = ngram_filter(taught, segments)
+    travels = (stored.agg(F.sum(F.octet_length("cells"))).first()[0] or 0) <= MOST_BYTES
     counts = word_counts(taught).checkpoint()
     by_level = counts.groupBy(F.floor(F.log2("n")).alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("n"))
     levels = sorted(map(tuple, by_level.collect()), reverse=True)
@@ -169,50 +230,62 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     table = counts.where(F.col("n") >= least).toArrow()
     known, times = table.column("word").to_numpy().view(np.uint64), table.column("n").to_numpy()
     order = np.argsort(known)
+    whole = _whole_filter(stored, segments) if travels else None
     # Plain arrays, which a worker loads once for all its tasks.
-    shared = spark.sparkContext.broadcast((cells, starts, known[order], times[order].astype(np.int64)))
-    del cells, table, known, times
+    shared = spark.sparkContext.broadcast((whole, known[order], times[order].astype(np.int64)))
+    del whole, table, known, times
+
+    def scores(part: pa.RecordBatch, count_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        _, known, times = shared.value
+        row, token, before = _tokens(part.column(2))
+        words, which = np.unique(token, return_inverse=True)
+        place = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
+        exact = np.where(known[place] == words, times[place], 0) if len(known) else np.zeros(len(words), np.int64)
+        rough = count_of(mix(words))
+        start = count_of(mix(_BEGIN[None]))[0]
+        context = np.where(before == _BEGIN, start, np.roll(rough[which], 1))
+        own = (rough[which] + 1) / (total + vocabulary + 1)
+        pairs = np.minimum(count_of(_pair_keys(before, token)), np.minimum(context, rough[which]))
+        share = np.where(context > 0, PAIR_SHARE, 0)
+        chance = np.log10(share * pairs / np.maximum(context, 1) + (1 - share) * own)
+        found, n = exact[which], part.num_rows
+        rare = found == 0
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row[rare], minlength=n))])
+        return pa.RecordBatch.from_arrays(
+            [
+                part.column(0),
+                part.column(1),
+                pa.array(np.bincount(row, minlength=n)),
+                pa.array(np.bincount(row[~rare], minlength=n)),
+                pa.array(np.bincount(row, np.log10(found + 1), minlength=n)),
+                pa.array(np.bincount(row, chance, minlength=n)),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[rare].view(np.int64))),
+            ],
+            names=["key", "training", "n_tokens", "n_known", "base", "score", "rare"],
+        )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, starts, known, times = shared.value
+        cells, starts = shared.value[0]
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
-                row, token, before = _tokens(part.column(2))
-                words, which = np.unique(token, return_inverse=True)
-                place = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-                exact = np.where(known[place] == words, times[place], 0) if len(known) else np.zeros(len(words), np.int64)
-                rough = _count_of(mix(words), cells, starts)
-                start = _count_of(mix(_BEGIN[None]), cells, starts)[0]
-                context = np.where(before == _BEGIN, start, np.roll(rough[which], 1))
-                own = (rough[which] + 1) / (total + vocabulary + 1)
-                pairs = np.minimum(_count_of(_pair_keys(before, token), cells, starts), np.minimum(context, rough[which]))
-                share = np.where(context > 0, PAIR_SHARE, 0)
-                chance = np.log10(share * pairs / np.maximum(context, 1) + (1 - share) * own)
-                found, n = exact[which], part.num_rows
-                rare = found == 0
-                ends = np.concatenate([[0], np.cumsum(np.bincount(row[rare], minlength=n))])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        part.column(1),
-                        pa.array(np.bincount(row, minlength=n)),
-                        pa.array(np.bincount(row[~rare], minlength=n)),
-                        pa.array(np.bincount(row, np.log10(found + 1), minlength=n)),
-                        pa.array(np.bincount(row, chance, minlength=n)),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[rare].view(np.int64))),
-                    ],
-                    names=["key", "training", "n_tokens", "n_known", "base", "score", "rare"],
-                )
+            for part in slices(batch, "text", PART_TEXT):
+                yield scores(part, lambda keys: _count_of(keys, cells, starts))
+
+    def score_part(part: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, counts = _joined(answers.column("keys"), np.uint64), _joined(answers.column("counts"), np.float64)
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        batches = part.select(["key", "training", "text"]).combine_chunks().to_batches()
+        return pa.Table.from_batches([scores(x, lambda asked: counts[np.searchsorted(keys, asked)]) for x in batches])
 
     kind = dict(rows.dtypes)["key"]
-    scored = (
-        rows.mapInArrow(
-            score,
-            f"key {kind}, training boolean, n_tokens long, n_known long, base double, score double, rare array<long>",
-        )
-        .withColumn("at", F.monotonically_increasing_id())
-        .checkpoint()
-    )
+    result = f"key {kind}, training boolean, n_tokens long, n_known long, base double, score double, rare array<long>"
+    if travels:
+        scored = rows.mapInArrow(score, result)
+    else:
+        parts = _in_parts(rows)
+        answers = _looked_up(parts, stored, segments)
+        scored = parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score_part, result)
+    scored = scored.withColumn("at", F.monotonically_increasing_id()).checkpoint()
     others = (
         scored.select("at", F.explode("rare").alias("word"))
         .join(counts.where(F.col("n") < least), "word")

@@ -100,13 +100,28 @@ def test_scores_use_exact_training_counts(spark, monkeypatch):
 def test_filter_never_forgets_and_rarely_invents():
     keys = ngram_filter.mix(np.arange(1, 20_001, dtype=np.uint64))
     counts = np.maximum(1, 20_000 // np.arange(1, 20_001))
-    cells = ngram_filter._filled(keys, counts, 1 << 20)
+    cells = ngram_filter._filled(keys, counts)
     starts = np.array([0, len(cells)])
     assert (ngram_filter._count_of(keys, cells, starts) >= 0.7 * counts).all()
     others = ngram_filter.mix(np.arange(10**6, 10**6 + 50_000, dtype=np.uint64))
     assert (ngram_filter._count_of(others, cells, starts) > 0).mean() < 0.06
 
 
+def test_scores_do_not_depend_on_the_size_that_travels(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = [*ODD, *(" ".join(f"w{x}" for x in rng.integers(0, 3000, 80)) for _ in range(300))]
+    docs = table(spark, texts)
+    monkeypatch.setattr(ngram_filter, "SEGMENT_TEXT", 10_000)
+    monkeypatch.setattr(ngram_filter, "PART_TEXT", 5_000)
+    found = []
+    for most in (128 << 20, 1000):
+        monkeypatch.setattr(ngram_filter, "MOST_BYTES", most)
+        rows = ngram_filter.score_texts(docs, docs["doc_id"] % 7 != 2).collect()
+        found.append({row.doc_id: (row.score, row.base_score, row.n_known) for row in rows})
+    assert len(found[0]) == len(texts) and found[1].keys() == found[0].keys()
+    assert all(found[1][i] == pytest.approx(found[0][i]) for i in found[0])
+
+
 def test_index_finds_every_phrase():
     rng = np.random.default_rng(1)
     for _ in range(60):
