@@ -2,9 +2,10 @@
 
 Each text is measured once: length of its words, symbols, repeated lines and repeated
 three-word windows.  Mergeable quantile sketches of the measures per (language, source)
-give fences far outside the middle half of that group; documents beyond a fence go.  Groups
-with few documents use the merged sketches of their language, rare languages those of all.
-Fixed rules for texts that are too short or mostly repetition come first.
+give fences far outside the middle half of that group; documents beyond a fence go.  That
+holds for groups of every size, so a small source of unusual texts is judged by its own kind;
+in a group of fewer than four documents no single one stands out.  Fixed rules for texts that
+are too short or mostly repetition come first.
 
 A null text has no words.  Null languages and sources form groups of their own.  Measures
 of texts without words take no part in the sketches.  An empty table stays empty.
@@ -24,8 +25,6 @@ LEAST_WORDS = 50
 WIDTHS = 4.0
 #: The measures with an upper and, if true, a lower fence, and their margins.
 MEASURES = {"word_length": (1.5, True), "symbol_share": (0.1, False), "dup_line_share": (0.3, False)}
-#: A group has fences of its own from this many documents on.
-LEAST_DOCS = 300
 
 
 def _once(value: Column, then) -> Column:
@@ -120,7 +119,7 @@ def _fences(sketches: DataFrame, names: list[str]) -> DataFrame:
         found.append((at(measure, 0.75) + WIDTHS * width + margin).alias(f"{measure}_high"))
         if low:
             found.append((at(measure, 0.25) - WIDTHS * width - margin).alias(f"{measure}_low"))
-    return sketches.select(*names, F.struct(*found).alias("fences"), "docs")
+    return sketches.select(*names, F.struct(*found).alias("fences"))
 
 
 def with_verdicts(measures: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -128,29 +127,11 @@ def with_verdicts(measures: DataFrame, lang: str = "lang", source: str = "source
     shared_dir(measures.sparkSession)
     measures = measures.checkpoint()
     usable = measures.where("n_words > 0")
-    by_source = usable.groupBy(F.col(lang).alias("of_lang"), F.col(source).alias("of_source")).agg(
-        *[F.kll_sketch_agg_double(F.col(m).cast("double")).alias(m) for m in MEASURES], F.count("*").alias("docs")
+    sketches = usable.groupBy(F.col(lang).alias("of_lang"), F.col(source).alias("of_source")).agg(
+        *[F.kll_sketch_agg_double(F.col(m).cast("double")).alias(m) for m in MEASURES]
     )
-    by_source = by_source.checkpoint()
-    merged = [F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
-    by_lang = by_source.groupBy(F.col("of_lang").alias("lang_of")).agg(*merged, F.sum("docs").alias("docs"))
-    overall = by_source.agg(*merged, F.sum("docs").alias("docs")).where("docs > 0")
-    own = _fences(by_source, ["of_lang", "of_source"])
-    wider = _fences(by_lang, ["lang_of"]).withColumnsRenamed({"fences": "lang_fences", "docs": "lang_docs"})
-    widest = _fences(overall, []).select("fences.*").first()
-    if widest is None:  # no text has a word
-        all_fences = F.lit(None)
-    else:
-        all_fences = F.struct(*[F.lit(value).alias(name) for name, value in widest.asDict().items()])
     # One row a group: as many rows as there are pairs of language and source.
-    limits = own.join(wider, F.col("of_lang").eqNullSafe(F.col("lang_of"))).select(
-        "of_lang",
-        "of_source",
-        F.when(F.col("docs") >= LEAST_DOCS, F.col("fences"))
-        .when(F.col("lang_docs") >= LEAST_DOCS, F.col("lang_fences"))
-        .otherwise(all_fences)
-        .alias("fences"),
-    )
+    limits = _fences(sketches, ["of_lang", "of_source"]).checkpoint()
     beyond = F.lit(False)
     for measure, (_, low) in MEASURES.items():
         beyond = beyond | (F.col(measure) > F.col(f"fences.{measure}_high"))

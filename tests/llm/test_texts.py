@@ -79,6 +79,19 @@ def test_fences_follow_each_source(spark):
     assert [row.doc_id for row in found.where("NOT kept").collect()] == [800]
 
 
+def test_a_small_unusual_source_is_judged_alike_at_every_size(spark):
+    plain = " ".join(f"word{i}" for i in range(60))
+    marked = " ".join(f"#wo{i}#" for i in range(60))
+    broken = " ".join(f"#######{i}" for i in range(60))
+    sizes = [1, 5, 40, 299, 300]
+    rows = [(0, plain, "en", "prose", "", 0)] * 400
+    rows += [(1, marked, "en", f"code {size}", "", 0) for size in sizes for _ in range(size)]
+    rows += [(2, broken, "en", f"code {size}", "", 0) for size in sizes[1:]]
+    found = adaptive_rules.with_verdicts(adaptive_rules.text_measures(spark.createDataFrame(rows, SCHEMA)))
+    gone = found.where("NOT kept").select("doc_id", "source").collect()
+    assert sorted(map(tuple, gone)) == sorted((2, f"code {size}") for size in sizes[1:])
+
+
 def test_scores_use_exact_training_counts(spark, monkeypatch):
     texts = [*ODD, "the cat sat", "the cat ran", "The dog sat", "unseen words here"]
     docs = table(spark, texts)
