@@ -2,16 +2,19 @@
 
 A page becomes lines, one per block, each in a zone: article, main part, page furniture, or
 undeclared.  Pages are then sorted by host and URL path, and each is aligned with the nearest
-page of its host by the longest common subsequence of lines.  What both share is template
-and goes, except inside an article element: mirrored articles agree there, too.
+different page of its host by the longest common subsequence of lines.  What both share is
+template and goes, except inside an article element: mirrored articles agree there, too.
+Copies and near copies of a page say nothing about its template and are passed over.
 
 A null page has no lines and its text is empty.  Pages without a usable URL are not paired.
-A host's page is paired within its sorted range; one that is alone there keeps its lines.
+A host's page is paired within its sorted range; one without a different page there keeps its
+lines.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 from storeledger.llm.words import slices
 
 ARTICLE, MAIN, UNDECLARED, FURNITURE = 3, 2, 1, 0
+#: Pages that share this part of their text, or more, are copies of each other.
+COPIED = 0.9
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -144,6 +149,18 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
     return found
 
 
+def _body(lines: list[str], zones: list[int]) -> Counter[str]:
+    """Lines of the page's most telling zone, with how often each occurs."""
+    zone = max(zones, default=UNDECLARED)
+    return Counter(line for line, of in zip(lines, zones, strict=True) if of == zone)
+
+
+def are_copies(one: Counter[str], other: Counter[str]) -> bool:
+    """Whether two pages have the same text, or nearly so."""
+    size, shared = (sum(len(line) * n for line, n in x.items()) for x in (one + other, one & other))
+    return 2 * shared >= COPIED * size
+
+
 def _main_text(lines: list[str], zones: list[int], near: list[str] | None) -> str:
     zone = max(zones, default=UNDECLARED)
     if zone == ARTICLE:
@@ -166,18 +183,25 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
             yield pa.RecordBatch.from_arrays([*kept, lines, zones], names=[*names, "lines", "zones"])
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One page waits until the next is known: its partner may be on either side.
-        before = waiting = None
+        # Neighbours that are copies wait together until a different page is known.
+        before: tuple | None = None
+        waiting: list[tuple] = []
 
-        def closeness(one: tuple, other: tuple | None) -> int:
-            if other is None or one[2] is None or one[2] != other[2]:
-                return -1
+        def closeness(one: tuple, other: tuple) -> int:
             a, b = one[3] or "", other[3] or ""
             return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
         def text_of(page: tuple, after: tuple | None) -> str:
-            near = max((before, after), key=lambda other: closeness(page, other))
-            return _main_text(page[4], page[5], near[4] if closeness(page, near) >= 0 else None)
+            near = None
+            if page[2] is not None and ARTICLE not in page[5]:
+                others = [x for x in (before, after) if x and x[2] == page[2] and not are_copies(page[6], x[6])]
+                near = max(others, key=lambda other: closeness(page, other), default=None)
+            return _main_text(page[4], page[5], near[4] if near else None)
+
+        def waits_with(page: tuple, last: tuple) -> bool:
+            if page[2] is None or page[2] != last[2] or (ARTICLE in page[5] and ARTICLE in last[5]):
+                return False
+            return are_copies(page[6], last[6])
 
         def as_batch(rows: list[tuple]) -> pa.RecordBatch:
             columns = zip(*rows, strict=True) if rows else [()] * 3
@@ -185,13 +209,16 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: s
 
         for part in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
             out: list[tuple] = []
-            for page in zip(*(column.to_pylist() for column in part.columns), strict=True):
-                if waiting:
-                    out.append((*waiting[:2], text_of(waiting, page)))
-                before, waiting = waiting, page
+            for row in zip(*(column.to_pylist() for column in part.columns), strict=True):
+                page = (*row, _body(row[4], row[5]))
+                if waiting and not waits_with(page, waiting[-1]):
+                    out += [(*x[:2], text_of(x, page)) for x in waiting]
+                    before, waiting = waiting[-1], []
+                if waiting and page[4:6] == waiting[-1][4:6]:
+                    page = (*page[:4], *waiting[-1][4:])  # equal lines are kept once
+                waiting.append(page)
             yield as_batch(out)
-        if waiting:
-            yield as_batch([(*waiting[:2], text_of(waiting, None))])
+        yield as_batch([(*x[:2], text_of(x, None)) for x in waiting])
 
     rows = pages.select(
         pages[key].cast("long").alias("key"),

@@ -127,6 +127,22 @@ def test_pages_without_markup_lose_what_neighbours_share(spark):
     assert texts == {0: "Story 0", 1: "Story 1", 2: "Story 2", 10: "Menu line\nAlone", 11: "", 12: "", 13: "a b"}
 
 
+def test_repeated_pages_without_markup_keep_their_text(spark):
+    story = "".join(f"<p>Sentence {i} of a story that was captured more than once.</p>" for i in range(20))
+    menu, other = "<div>Menu line</div>", "<p>Quite another story stands here.</p>"
+    pages = [(0, "http://a.example/p/1", menu + story), (1, "http://a.example/p/1", menu + story)]
+    pages += [(2, "http://a.example/p/1-print", menu + story + "<p>Printed</p>"), (3, "http://a.example/p/2", menu + other)]
+    pages += [(4, "http://b.example/", f"<main>{story}</main>"), (5, "http://b.example/", f"<main>{story}</main>")]
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = page_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+        texts = {row.page_id: row.text for row in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    lines = "\n".join(f"Sentence {i} of a story that was captured more than once." for i in range(20))
+    assert texts == {0: lines, 1: lines, 2: lines + "\nPrinted", 3: "Quite another story stands here.", 4: lines, 5: lines}
+
+
 def test_archive_round_trip(spark):
     # Made-up pages: equal payloads, one that imitates record ends, nulls, a broken URL.
     pages = [(1, "http://x.example/a", "same"), (5, "http://x.example/b", "same"), (3, None, "same"), (7, "http://[", "WARC/1.1\r\n\r\nö\r\n\r\n")]
