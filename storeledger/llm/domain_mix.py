@@ -4,7 +4,8 @@ Domains are those of a labelled table.  A classifier fitted on it (normal densit
 often marks and letters occur) says how far each document belongs to each domain.  Rates,
 one per document and never negative, then minimise the squared distance between expected
 and wanted domain tokens, each relative to the domain's size, by projected gradient steps
-from a rate of 1.  A step needs one sum per domain, and documents of equal membership share
+from a rate of 1.  Documents that most likely belong to a domain to be kept whole never fall
+below a rate of 1; the others make room for them.  A step needs one sum per domain, and documents of equal membership share
 their rate, so sums run over different memberships instead of documents.
 
 Null and empty texts have no tokens and the memberships that the classifier gives a text
@@ -19,7 +20,7 @@ from functools import reduce
 from math import log
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.session import shared_dir
@@ -46,10 +47,11 @@ def _marks(text: Column) -> Column:
 
 @dataclass
 class Mix:
-    """Domains with their fitted densities, and the residuals that each step took off."""
+    """Domains with their fitted densities, the residuals that each step took off, and whole domains."""
 
     domains: list[dict]
     residuals: list[list[float]]
+    whole: list[int]
 
     def memberships(self, marks: Column) -> Column:
         """Posterior of each domain, rounded to the grain."""
@@ -72,12 +74,20 @@ class Mix:
         return F.transform(F.array(F.array(*logs)), shares)[0]
 
     def rate(self, membership: Column) -> Column:
-        """The rate after all steps: from 1, never below 0."""
-        rate = F.lit(1.0)
-        for residual in self.residuals:
-            step = reduce(add, [membership[k] * value for k, value in enumerate(residual)])
-            rate = F.greatest(F.lit(0.0), rate - step)
-        return rate
+        """The rate after all steps: from 1, never below 0, or below 1 where a whole domain is likeliest."""
+        least = F.lit(0.0)
+        if self.whole:
+            likeliest = F.array_max(F.array(*[membership[k] for k in self.whole])) >= F.array_max(membership)
+            least = F.when(likeliest, 1.0).otherwise(0.0)
+
+        def stepped(least: Column) -> Column:
+            rate = F.lit(1.0)
+            for residual in self.residuals:
+                step = reduce(add, [membership[k] * value for k, value in enumerate(residual)])
+                rate = F.greatest(least, rate - step)
+            return rate
+
+        return F.transform(F.array(least), stepped)[0]
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -125,7 +135,8 @@ def fit_mix(
     tokens.  The total grows as far as needed for the domains in ``whole`` not to shrink.
     """
     shared_dir(rows.sparkSession)
-    mix = Mix(_fitted(rows, labelled, key), [])
+    domains = _fitted(rows, labelled, key)
+    mix = Mix(domains, [], [k for k, row in enumerate(domains) if row["domain"] in whole])
     cells = rows.groupBy(mix.memberships(F.col("marks")).alias("membership")).agg(F.sum("tokens").alias("tokens"))
     cells = cells.checkpoint()
     sizes: list[float] = []
@@ -149,9 +160,17 @@ def with_rates(rows: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mixed(docs: DataFrame, mix: Mix, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents as often as their rates say; a hash of the key settles the fraction."""
+    """The documents as often as their rates say.
+
+    A hash of key and text settles the fraction; rows that agree in both are numbered, so
+    that each has a chance of its own.
+    """
+    same, number = F.xxhash64(docs[key], docs[text]), F.lit(1)
+    if not docs.groupBy(same).count().where("count > 1").isEmpty():
+        number = F.row_number().over(Window.partitionBy(same).orderBy(F.xxhash64(*[docs[c] for c in docs.columns])))
     membership = F.transform(F.array(_marks(F.coalesce(docs[text], F.lit("")))), mix.memberships)[0]
-    chance = F.pmod(F.xxhash64(docs[key]), F.lit(1 << 20)) / (1 << 20)
+    chance = F.pmod(F.xxhash64(same, F.col("_number")), F.lit(1 << 20)) / (1 << 20)
     times = F.transform(F.array(membership), lambda x: F.floor(mix.rate(x) + chance).cast("int"))[0]
     copies = F.explode(F.array_repeat(F.lit(0), times))
-    return docs.select(*[docs[c] for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    numbered = docs.withColumn("_number", number)
+    return numbered.select(*[docs[c] for c in docs.columns], copies.alias("_copy")).drop("_copy")

@@ -86,6 +86,33 @@ def test_mix_reaches_its_weights(spark):
     assert domain_mix.mixed(docs.limit(0), mix).count() == 0
 
 
+def test_mix_keeps_every_text_of_a_whole_domain(spark):
+    rng = random.Random(9)
+    marks = [rng.randrange(0, 7) for _ in range(600)] + [rng.randrange(4, 16) for _ in range(200)]
+    docs = docs_of(spark, ["plain words here " * 9 + "so!! " * n for n in marks])
+    labels = spark.createDataFrame([(i, "plain" if i < 600 else "loud") for i in range(800)], "doc_id long, domain string")
+    domain_mix.shared_dir(spark)
+    rows = domain_mix.measured(docs).checkpoint()
+    mix = domain_mix.fit_mix(rows, labels, {"plain": 0.85, "loud": 0.15}, {"plain"})
+    found = domain_mix.with_rates(rows, mix).toPandas()
+    plain = found.membership.str[[row["domain"] for row in mix.domains].index("plain")]
+    assert ((plain > 0.5) & (plain < 0.99)).any() and (found.rate[plain >= 0.5] >= 1).all()
+    assert (found.rate * found.tokens * plain).sum() / (found.rate * found.tokens).sum() == pytest.approx(0.85, abs=0.01)
+    assert set(found.doc_id[plain >= 0.5]) <= {row.doc_id for row in domain_mix.mixed(docs, mix).collect()}
+
+
+def test_equal_rows_without_a_key_have_chances_of_their_own(spark):
+    texts = ["plain words here " * 9] * 300 + ["loud!! words!! here!! " * 9] * 300
+    docs = docs_of(spark, texts)
+    labels = spark.createDataFrame([(i, "plain" if i < 300 else "loud") for i in range(600)], "doc_id long, domain string")
+    domain_mix.shared_dir(spark)
+    rows = domain_mix.measured(docs).checkpoint()
+    mix = domain_mix.fit_mix(rows, labels, {"plain": 0.7, "loud": 0.3}, {"plain"})
+    rate = domain_mix.with_rates(rows, mix).where("doc_id = 599").first().rate
+    unnamed = docs.where("doc_id >= 300").selectExpr("CAST(NULL AS long) AS doc_id", "text")
+    assert 0.2 < rate < 0.8 and domain_mix.mixed(unnamed, mix).count() == pytest.approx(300 * rate, abs=40)
+
+
 def longest_common(a, b):
     best = np.zeros((len(a) + 1, len(b) + 1), int)
     for i, x in enumerate(a):
