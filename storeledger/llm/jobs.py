@@ -62,15 +62,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard and a place in it for every document, shards being of near-equal bytes."""
     text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, folder, "documents").select(
-        "doc_id",
-        (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    return byte_shards(rows, SHARDS, "size", ("text_crc32", "doc_id")).select(
+    docs = _table(spark, folder, "documents").withColumn("size", (F.octet_length(text) + RECORD_BYTES).cast("long"))
+    return byte_shards(docs, SHARDS, "size", ("text", "doc_id")).select(
         "doc_id",
         "size",
-        "text_crc32",
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -3,11 +3,12 @@
 import base64
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
 
-from storeledger.llm import capture_archive, domain_mix, near_copies, page_text
+from storeledger.llm import capture_archive, domain_mix, jobs, near_copies, page_text
 from storeledger.llm.byte_shards import byte_shards
 from storeledger.llm.link_groups import linked_groups
 
@@ -67,6 +68,15 @@ def test_shards_are_even_and_gapless(spark):
     assert byte_shards(rows.where("text IS NULL"), 7, "size", ("text", "doc_id")).count() == 1
 
 
+def test_whole_documents_are_put_into_shards(spark, scratch, monkeypatch):
+    docs_of(spark, ["one", "two", None]).write.parquet(f"{scratch}/documents.parquet")
+    dealt = []
+    monkeypatch.setattr(jobs, "byte_shards", lambda rows, *more: dealt.append(rows.columns) or byte_shards(rows, *more))
+    found = {row.doc_id: (row["size"], row.text_crc32) for row in jobs.document_shards(spark, scratch).collect()}
+    assert found == {0: (11, zlib.crc32(b"one")), 1: (11, zlib.crc32(b"two")), 2: (8, 0)}
+    assert {"doc_id", "text", "key", "node"} <= set(dealt[0])
+
+
 def test_mix_reaches_its_weights(spark):
     texts = ["plain words here " * 9] * 300 + ["loud!! words!! here!! " * 9] * 100 + [None, ""]
     docs = docs_of(spark, texts)
