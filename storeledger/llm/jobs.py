@@ -6,7 +6,7 @@ settings.  The tables are ``documents``, ``labels``, ``benchmark`` and ``pages``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm import phrase_leaks as leaks
@@ -18,6 +18,7 @@ from storeledger.llm.domain_mix import Mix, fit_mix, measured, with_rates
 from storeledger.llm.near_copies import near_copy_classes
 from storeledger.llm.ngram_filter import score_texts
 from storeledger.llm.page_text import main_texts
+from storeledger.llm.secret_owners import with_secrets
 
 SHARDS = 24
 #: Shares of the wanted tokens by language and quality label.
@@ -137,3 +138,26 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     return with_rates(rows, mix).select(
         "doc_id", "tokens", F.map_from_arrays(domains, "membership").alias("membership"), "rate"
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document; a source owns one repository for each of its languages."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    found = with_secrets(docs, "source", "lang")
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda s: s[field].isin(*values))
+
+    def counted(field: str, value: str) -> Column:
+        return F.size(having(field, value)).cast("long").alias(f"n_{value}")
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(counted("kind", kind) for kind in ("assign", "access", "hex")),
+        F.sha2(listed(having("kind", "assign", "access", "hex")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        *(counted("verdict", verdict) for verdict in ("live", "copied")),
+    )

@@ -23,13 +23,13 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import batched, groupby
 from math import isqrt
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -125,6 +125,12 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
+def _batches(rows: Iterator[tuple], types: tuple[pa.DataType, ...], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, 1024):
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*some, strict=True), types, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, names=names)
+
+
 def _ordered(turns: DataFrame, conversation: str, *first: str) -> DataFrame:
     """Each conversation's rows together and in order."""
     order = [F.asc_nulls_first(c) for c in (conversation, *first, "turn", "role", "mark")]
@@ -156,7 +162,11 @@ def turn_repairs(
     rows = _plain(turns, conversation, turn, role, text)
     slim = rows.select(conversation, "turn", "role", "mark", fault.alias("fault"))
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    added = "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"
+    kept, schema = _arrow_type(turns, conversation), _with(turns, conversation, added)
+    types = (kept, *(pa.int64(),) * 6, pa.string())
+
+    def planned(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         repairs = Repairs()
         for key, group in groupby(_rows(batches), key=itemgetter(0)):
             marks, kinds = array("q"), bytearray()
@@ -179,17 +189,9 @@ def turn_repairs(
             cut = (kind & _CUT > 0) & ~blank
             cost, edits = repairs.cheapest(kind.tobytes())
             gaps = 0 if first is None else last - first + 1 - numbers
-            counts = (gaps, int(blank.sum()), int(again.sum()), int(cut.sum()), illegal, cost)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([key], kept), *(pa.array([n], pa.int64()) for n in counts), pa.array([edits])],
-                names=[conversation, "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"],
-            )
-
-    kept = _arrow_type(turns, conversation)
-    return _ordered(slim, conversation).mapInArrow(
-        plan,
-        _with(turns, conversation, "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"),
-    )
+            yield key, gaps, int(blank.sum()), int(again.sum()), int(cut.sum()), illegal, cost, edits
+
+    return _ordered(slim, conversation).mapInArrow(lambda batches: _batches(planned(batches), types, schema.names), schema)
 
 
 def _arrow_type(df: DataFrame, column: str) -> pa.DataType:
@@ -215,40 +217,27 @@ def repaired_turns(
     """
     rows = _plain(turns, conversation, turn, role, text).withColumn("audit", F.lit(None).cast("string"))
     plans = repairs.select(conversation, *(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns[1:-1]), "audit")
-    kept = _arrow_type(turns, conversation)
+    schema = _with(turns, conversation, "place long, role string, text string, sha256 string")
+    types = (_arrow_type(turns, conversation), pa.int64(), *(pa.string(),) * 3)
 
-    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: list[tuple] = []
+    def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, group in groupby(_rows(batches), key=itemgetter(0)):
-            # The row with the edits comes first.
-            *_, audit = next(group)
+            *_, audit = next(group)  # the row with the edits comes first
             state, place, seen = START, 0, sha256()
             for initial in audit:
-                _, _, name, words, _, _ = (None,) * 6 if initial == "I" else next(group)
+                name, words = ("", "") if initial == "I" else next(group)[2:4]
                 if initial == "D":
                     continue
                 if initial == "K":
                     state = _INITIALS[name[0]]
                 else:
                     state = FOLLOWING[state]
-                    name, words = ("user" if state == USER else "assistant"), words or ""
-                seen.update(f"{chr(10) if place else ''}{name}:{words}".encode())
-                done.append((key, place, name, words, seen.hexdigest()))
+                    name = "user" if state == USER else "assistant"
+                line = f"{name}:{words}" if place == 0 else f"\n{name}:{words}"
+                seen.update(line.encode())
+                yield key, place, name, words, seen.hexdigest()
                 place += 1
-                if len(done) == 1024:
-                    yield _batch(done)
-                    done = []
-        yield _batch(done)
-
-    def _batch(done: list[tuple]) -> pa.RecordBatch:
-        types = (kept, pa.int64(), pa.string(), pa.string(), pa.string())
-        columns = zip(*done, strict=True) if done else ((),) * 5
-        return pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)],
-            names=[conversation, "place", "role", "text", "sha256"],
-        )
 
     both = rows.unionByName(plans).withColumn("_turn", F.col("audit").isNull())
-    return _ordered(both, conversation, "_turn").drop("_turn").mapInArrow(
-        edit, _with(turns, conversation, "place long, role string, text string, sha256 string")
-    )
+    ordered = _ordered(both, conversation, "_turn").drop("_turn")
+    return ordered.mapInArrow(lambda batches: _batches(edited(batches), types, schema.names), schema)
