@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from storeledger.operators.scope import as_date, branches
 from storeledger.plans import (
     anomalies,
+    baskets,
     cohorts,
     expenses,
     forecast,
     products,
+    publish,
     quality,
     refresh,
     registry,
@@ -435,3 +437,17 @@ def apply_registry_changes(spark: SparkSession, source: str) -> DataFrame:
     log.where(~known).write.parquet(f"{folder}/rejected")
     registry.apply_user_changes(users, log).write.parquet(f"{folder}/users")
     return spark.read.parquet(f"{folder}/users")
+
+
+# Baskets and publication
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return baskets.products_bought_together(t, *requested_period(t, order_period))
+
+
+def publish_reportable_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Publishes the fact rows that reports can use and sets the others aside, by reason."""
+    t = load_tables(spark, source)
+    return publish.publish_reportable_tables(t, run_folder(spark, f"published-{uuid.uuid4().hex}"))

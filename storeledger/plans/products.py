@@ -34,6 +34,20 @@ from storeledger.sources.schemas import ORDER_KEY
 from storeledger.sources.tables import Tables
 
 
+def sold_orders(
+    t: Tables, start: DateLike | None, end: DateLike | None, branch_rows: DataFrame, operations: DataFrame
+) -> DataFrame:
+    """Invoiced order headers with order date in the period, of the given branches and operations."""
+    headers = t.pedidoc.where(invoiced())
+    if start is not None and end is not None:
+        headers = headers.where(in_period("datapedido", start, end))
+    return (
+        headers.select("codempresa", code("tipopedido").alias("tipopedido"), "codpedido", "codcliente", "codoper", "datapedido")
+        .join(branch_rows, "codempresa")
+        .join(operations, "codoper")
+    )
+
+
 def order_lines(
     t: Tables,
     start: DateLike | None,
@@ -46,17 +60,10 @@ def order_lines(
 
     One row per tax ID, branch name, product row and, if asked, month of order (``mes``).
 
-    Headers are filtered (invoice flag, period, branch, operation) before they meet the
-    lines, so the line table is joined only to the headers that can contribute.
+    Headers are filtered before they meet the lines, so the line table is joined only to the
+    headers that can contribute.
     """
-    headers = t.pedidoc.where(invoiced())
-    if start is not None and end is not None:
-        headers = headers.where(in_period("datapedido", start, end))
-    headers = (
-        headers.select("codempresa", code("tipopedido").alias("tipopedido"), "codpedido", "codcliente", "codoper", "datapedido")
-        .join(branch_rows, "codempresa")
-        .join(operations, "codoper")
-    )
+    headers = sold_orders(t, start, end, branch_rows, operations)
     lines = t.pedidoi.select(
         "codempresa",
         code("tipopedido").alias("tipopedido"),
