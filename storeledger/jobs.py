@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.functions.codes import code
 from storeledger.operators.scope import as_date, branches
 from storeledger.plans import (
     anomalies,
@@ -131,7 +132,7 @@ def daily_sales_summary(spark: SparkSession, source: str) -> DataFrame:
     start, end = requested_period(t, order_period)
     path = run_folder(spark, "daily_sales_summary")
     refresh.store_daily_summary(t, start, end, path)
-    return refresh.stored_days(spark, path).select("cgc", "dia", *sales.SUMMARY_COLUMNS)
+    return refresh.daily_summary_in(spark, path, start, end)
 
 
 def monthly_sales_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -375,7 +376,7 @@ def cached_report_lookup(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     tax_id = requested_tax_id(t)
     start, end = requested_period(t, order_period)
-    path = run_folder(spark, "summaries")
+    path = f"{run_folder(spark, 'report_bundle')}/vendas"
     refresh.cached_sales_summary(t, path, tax_id, start, end)
     return refresh.cached_sales_summary(load_tables(spark, source), path, tax_id, start, end)
 
@@ -383,28 +384,39 @@ def cached_report_lookup(spark: SparkSession, source: str) -> DataFrame:
 def daily_summary_backfill(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     start, end = requested_period(t, order_period)
-    return refresh.backfill_daily_summary(t, start, end, run_folder(spark, "daily_backfill"), months_per_chunk=12)
+    return refresh.backfill_daily_summary(t, start, end, run_folder(spark, "daily_backfill"))
 
 
 # Streaming
 
 
+def every_date(t: Tables) -> Period:
+    """Open ends: files that arrive later may hold any date."""
+    return dt.date.min, dt.date.max
+
+
+def stream_folder(spark: SparkSession, name: str) -> str:
+    """A stream's folder, one for each period asked for: files read for one are news to another."""
+    period = "_".join(spark.conf.get(setting, None) or "open" for setting in (START_SETTING, END_SETTING))
+    return f"{run_folder(spark, name)}/{period}"
+
+
 def streaming_daily_sales(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    folder = run_folder(spark, "stream_daily_sales")
-    return streaming_reports.daily_sales(t, source, *requested_period(t, order_period), f"{folder}/result", f"{folder}/checkpoint")
+    folder = stream_folder(spark, "stream_daily_sales")
+    return streaming_reports.daily_sales(t, source, *requested_period(t, every_date), f"{folder}/result", f"{folder}/checkpoint")
 
 
 def streaming_expenses_by_account(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    folder = run_folder(spark, "stream_expenses")
-    return streaming_reports.monthly_expenses(t, source, *requested_period(t, ledger_period), f"{folder}/result", f"{folder}/checkpoint")
+    folder = stream_folder(spark, "stream_expenses")
+    return streaming_reports.monthly_expenses(t, source, *requested_period(t, every_date), f"{folder}/result", f"{folder}/checkpoint")
 
 
 def streaming_product_sales(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    folder = run_folder(spark, "stream_products")
-    return streaming_reports.monthly_product_sales(t, source, *requested_period(t, order_period), f"{folder}/result", f"{folder}/checkpoint")
+    folder = stream_folder(spark, "stream_products")
+    return streaming_reports.monthly_product_sales(t, source, *requested_period(t, every_date), f"{folder}/result", f"{folder}/checkpoint")
 
 
 # Reconciliation and credit
@@ -451,3 +463,32 @@ def publish_reportable_tables(spark: SparkSession, source: str) -> DataFrame:
     """Publishes the fact rows that reports can use and sets the others aside, by reason."""
     t = load_tables(spark, source)
     return publish.publish_reportable_tables(t, run_folder(spark, f"published-{uuid.uuid4().hex}"))
+
+
+def answer_report_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Answers every logged report request, each distinct one computed once.
+
+    ``situacao`` tells requests answered, repeated, and denied because the user has no such
+    company.
+    """
+    t = load_tables(spark, source)
+    users, companies, log = (spark.read.parquet(table_path(source, name)) for name in ("usuarios", "empresas", "solicitacoes"))
+    registries = (table.withColumnRenamed("posicao", "pos") for table in (users, companies))
+    asked = registry.requested_reports(log, *registries, latest_order_day(t)).withColumn("cgc", code("cnpj"))
+    allowed = asked.where("cnpj IS NOT NULL")
+    totals = refresh.answer_requests(t, allowed, run_folder(spark, "report_bundle"))
+    first = allowed.groupBy("cnpj", "inicio", "fim").agg(F.min("id").alias("_primeiro"))
+    denied, repeated = F.col("cnpj").isNull(), F.col("id") > F.col("_primeiro")
+    return (
+        asked.join(first, ["cnpj", "inicio", "fim"], "left")
+        .join(totals, refresh.REQUEST_KEYS, "left")
+        .select(
+            "id",
+            "cnpj",
+            "inicio",
+            "fim",
+            F.when(denied, "negada").when(repeated, "repetida").otherwise("respondida").alias("situacao"),
+            "vendas",
+            "despesas",
+        )
+    )

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from storeledger.functions.codes import code, money4, month_start
 from storeledger.functions.predicates import (
@@ -34,6 +35,9 @@ from storeledger.plans.sales import sales_summary_all_branches
 from storeledger.sources.tables import Tables
 
 EXPENSE_KEY = ["cgc", "FILIAL", "CONTACX", "DESCRICAO"]
+REPORT_SCHEMA = StructType(
+    [*(StructField(name, StringType()) for name in EXPENSE_KEY[1:]), StructField("TOTAL", DecimalType(38, 4))]
+)
 
 
 def _accounts(pcontas: DataFrame, reportable_debit: bool) -> DataFrame:

@@ -54,11 +54,12 @@ def order_lines(
     end: DateLike | None,
     branch_rows: DataFrame,
     operations: DataFrame,
-    by_month: bool = False,
+    by: str | None = None,
 ) -> DataFrame:
     """Summed lines of invoiced orders with order date in the period, with branch and product.
 
-    One row per tax ID, branch name, product row and, if asked, month of order (``mes``).
+    One row per tax ID, branch name, product row and, if asked, month or day of order (``mes``
+    or ``dia``).
 
     Headers are filtered before they meet the lines, so the line table is joined only to the
     headers that can contribute.
@@ -75,8 +76,9 @@ def order_lines(
     )
     keys = ["cgc", "nomeempresa", "codprod"]
     sold = headers.join(lines, list(ORDER_KEY)).where(F.col("codprod").isNotNull())
-    if by_month:
-        sold, keys = sold.withColumn("mes", month_start("datapedido")), [*keys, "mes"]
+    if by:
+        date = month_start("datapedido") if by == "mes" else F.col("datapedido")
+        sold, keys = sold.withColumn(by, date), [*keys, by]
     sums = [F.sum(c).cast("decimal(28,4)").alias(c) for c in ("quantidade", "totalrateado")]
     products = t.produto.select("codprod", F.col("descricao").alias("descricao"), "codgrupo", "ativo")
     if not sold.isStreaming:  # a stream keeps its sums once, by product, in its state
@@ -98,39 +100,45 @@ def with_group_label(lines: DataFrame, gruprod: DataFrame) -> DataFrame:
     return lines.join(groups, "codgrupo", "left").withColumn("TEXTO_GRUPO", group_label("grupo"))
 
 
-def _group_lines(
-    t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame, by_month: bool = False
-) -> DataFrame:
-    lines = order_lines(t, start, end, branch_rows, group_operations(t.cdoperc), by_month)
-    return with_group_label(lines, t.gruprod)
+def group_lines(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Summed lines of sales and returns with their group's label, and the branch name as ``TEXTO_FILIAL``."""
+    lines = order_lines(t, start, end, branch_rows, group_operations(t.cdoperc), by)
+    return with_group_label(lines, t.gruprod).withColumnRenamed("nomeempresa", "TEXTO_FILIAL")
 
 
-def sales_by_group_all_branches(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = None) -> DataFrame:
-    """Quantity and value per (tax ID, branch name, group label) plus a ``Total`` row per branch.
+def group_report(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rounded sums per ``keys``, branch name and group, plus a ``Total`` row per branch name.
 
     Detail and subtotal come from one pass over the lines (grouping sets), so the subtotal
     is the rounded sum of raw lines, not the sum of rounded group rows, and there is no
     grand total.  A real group labelled ``Total`` gives a second such row.
     """
-    lines = _group_lines(t, start, end, branches(t.filiais, tax_id)).withColumnRenamed("nomeempresa", "TEXTO_FILIAL")
-    grouped = lines.groupingSets(
-        [["cgc", "TEXTO_FILIAL", "TEXTO_GRUPO"], ["cgc", "TEXTO_FILIAL"]], "cgc", "TEXTO_FILIAL", "TEXTO_GRUPO"
-    ).agg(
+    branch = [*keys, "TEXTO_FILIAL"]
+    grouped = lines.groupingSets([[*branch, "TEXTO_GRUPO"], branch], *branch, "TEXTO_GRUPO").agg(
         F.sum("quantidade").alias("quantidade"),
         F.sum("totalrateado").alias("valor"),
         F.grouping("TEXTO_GRUPO").alias("subtotal"),
     )
     return grouped.select(
-        "cgc",
-        "TEXTO_FILIAL",
-        F.lit(as_date(start).isoformat()).alias("DATA_DATAINICIAL"),
-        F.lit(as_date(end).isoformat()).alias("DATA_DATAFINAL"),
+        *branch,
         F.when(F.col("subtotal") == 1, F.lit(SUBTOTAL_LABEL)).otherwise(F.col("TEXTO_GRUPO")).alias("TEXTO_GRUPO"),
         round2("quantidade").alias("QUANTIDADE_GRUPO"),
         round2("valor").alias("VALOR_GRUPO"),
     )
 
 
+GROUP_COLUMNS = ["TEXTO_FILIAL", "DATA_DATAINICIAL", "DATA_DATAFINAL", "TEXTO_GRUPO", "QUANTIDADE_GRUPO", "VALOR_GRUPO"]
+
+
+def sales_by_group_all_branches(t: Tables, start: DateLike, end: DateLike, tax_id: str | None = None) -> DataFrame:
+    """Quantity and value per (tax ID, branch name, group label) plus a ``Total`` row per branch."""
+    report = group_report(group_lines(t, start, end, branches(t.filiais, tax_id)), ["cgc"])
+    dates = {"DATA_DATAINICIAL": start, "DATA_DATAFINAL": end}
+    return report.withColumns({name: F.lit(as_date(day).isoformat()) for name, day in dates.items()}).select(
+        "cgc", *GROUP_COLUMNS
+    )
+
+
 def sales_by_group(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> DataFrame:
     """The group report of one tax ID and order period."""
     return sales_by_group_all_branches(for_tax_id(t, tax_id), start, end, tax_id).drop("cgc")
@@ -150,22 +158,27 @@ def group_ranking(by_group: DataFrame, partition: Sequence[str] = ("TEXTO_FILIAL
 
 def group_sales_by_month(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
     """Group quantity and value per tax ID, calendar month of order and branch, no subtotals."""
-    lines = _group_lines(t, start, end, branches(t.filiais), by_month=True)
+    lines = group_lines(t, start, end, branches(t.filiais), by="mes")
     return (
-        lines.groupBy("cgc", "mes", F.col("nomeempresa").alias("TEXTO_FILIAL"), "TEXTO_GRUPO")
+        lines.groupBy("cgc", "mes", "TEXTO_FILIAL", "TEXTO_GRUPO")
         .agg(F.sum("quantidade").alias("q"), F.sum("totalrateado").alias("v"))
         .select("cgc", "mes", "TEXTO_FILIAL", "TEXTO_GRUPO", round2("q").alias("QUANTIDADE_GRUPO"), round2("v").alias("VALOR_GRUPO"))
     )
 
 
-def _product_candidates(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    lines = order_lines(t, start, end, branch_rows, sale_operations(t.cdoperc), "mes" in extra).where(active_product())
+def product_lines(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Summed lines of sales of active products, with the branch name as ``TEXTO_NOMEEMPRESA``."""
+    lines = order_lines(t, start, end, branch_rows, sale_operations(t.cdoperc), by).where(active_product())
+    return lines.withColumnRenamed("nomeempresa", "TEXTO_NOMEEMPRESA")
+
+
+def product_report(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rounded sums per ``keys``, branch name and product."""
     return (
-        lines.groupBy("cgc", *extra, F.col("nomeempresa").alias("TEXTO_NOMEEMPRESA"), "codprod", "descricao")
+        lines.groupBy(*keys, "TEXTO_NOMEEMPRESA", "codprod", "descricao")
         .agg(F.sum("quantidade").alias("q"), F.sum("totalrateado").alias("v"))
         .select(
-            "cgc",
-            *extra,
+            *keys,
             "TEXTO_NOMEEMPRESA",
             "codprod",
             "descricao",
@@ -176,6 +189,10 @@ def _product_candidates(t: Tables, start: DateLike, end: DateLike, branch_rows:
     )
 
 
+def _product_candidates(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame) -> DataFrame:
+    return product_report(product_lines(t, start, end, branch_rows), ["cgc"])
+
+
 def product_sales(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
     """Every active product's quantity and value per tax ID and branch name, no cut."""
     return _product_candidates(t, start, end, branches(t.filiais))
@@ -183,7 +200,8 @@ def product_sales(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
 
 def product_sales_by_month(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
     """Product quantity and value per tax ID, calendar month of order and branch name."""
-    return _product_candidates(t, start, end, branches(t.filiais), extra=("mes",)).drop("TEXTO_PRODUTO")
+    lines = product_lines(t, start, end, branches(t.filiais), by="mes")
+    return product_report(lines, ["cgc", "mes"]).drop("TEXTO_PRODUTO")
 
 
 def quantity_order() -> list:

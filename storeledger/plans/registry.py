@@ -9,6 +9,8 @@ snapshot; nothing is edited in place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,6 +132,26 @@ def scope_to_user(report: DataFrame, linked: DataFrame, username: str, tax_col:
     return report.join(allowed, F.rtrim(report[tax_col]) == allowed["_permitido"], "left_semi")
 
 
+REPORT_REQUEST = "consultar"
+
+
+def requested_reports(log: DataFrame, users: DataFrame, companies: DataFrame, default_day: dt.date) -> DataFrame:
+    """Logged report requests with the company and period they mean: ``id, cnpj, inicio, fim``.
+
+    The company is the first of the user's with the name asked for; ``cnpj`` is NULL if the
+    user has none.  A missing date is ``default_day``.
+    """
+    linked = user_companies(users, companies).where("usuario_primeiro")
+    first = linked.groupBy(F.col("username").alias("_nome"), F.col("nome").alias("_empresa")).agg(F.min_by("cnpj", "ordem").alias("cnpj"))
+    asked = log.where(F.col("operacao") == REPORT_REQUEST)
+    return asked.join(first, (asked.username == F.col("_nome")) & (asked.empresa == F.col("_empresa")), "left").select(
+        "id",
+        "cnpj",
+        F.coalesce("data_inicial", F.lit(default_day)).alias("inicio"),
+        F.coalesce("data_final", F.lit(default_day)).alias("fim"),
+    )
+
+
 USER_FIELDS = ["username", "email", "is_admin", "empresas_vinculos"]
 CHANGES = ("incluir", "alterar", "excluir")
 

@@ -155,8 +155,20 @@ def invoiced_orders(t: Tables, start: DateLike, end: DateLike, branch_rows: Data
     return headers.join(branch_rows, "codempresa").join(sale_operations(t.cdoperc), "codoper")
 
 
-def settled_sales(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame) -> DataFrame:
-    """One row per (order, settlement, matching credit group) - the summary's grain."""
+def credits_of(orders: DataFrame, creditos: DataFrame) -> DataFrame:
+    """Credit movements of the documents and customers of some orders, whatever their branch."""
+    documents = orders.select(F.col("codpedido").alias("documentobaixa"), "codcliente").distinct()
+    return creditos.join(documents, ["documentobaixa", "codcliente"], "left_semi")
+
+
+def settled_sales(
+    t: Tables, start: DateLike, end: DateLike, branch_rows: DataFrame, few_orders: bool = False
+) -> DataFrame:
+    """One row per (order, settlement, matching credit group) - the summary's grain.
+
+    With ``few_orders`` only credits of the selected orders are summed: that pays where a
+    request selects few of all orders, and would cost a second shuffle of them elsewhere.
+    """
     settlements = t.encefat.select(
         "codempresa",
         code("tipopedido").alias("tipopedido"),
@@ -171,16 +183,18 @@ def settled_sales(t: Tables, start: DateLike, end: DateLike, branch_rows: DataFr
         "vlrcartao",
         "vlrconvenio",
     )
-    paired = invoiced_orders(t, start, end, branch_rows).join(settlements, SETTLEMENT_KEY)
-    credits = credit_match_keys(credits_by_document(t.creditos))
+    orders = invoiced_orders(t, start, end, branch_rows)
+    paired = orders.join(settlements, SETTLEMENT_KEY)
+    movements = credits_of(orders, t.creditos) if few_orders else t.creditos
+    credits = credit_match_keys(credits_by_document(movements))
     return paired.join(credits, ["codpedido", "dt_movimento", "codcliente", "tipopedido"], "left")
 
 
-def summarize(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fifteen summary columns per ``keys`` + branch name, from settled sale rows."""
+def summary_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unrounded sums behind the summary per ``keys`` + branch name, from settled sale rows."""
     rounded = F.round("totalpedido", 2)
     transfer = F.col("transferencia")
-    grouped = rows.groupBy(*keys, F.col("nomeempresa").alias("TEXTO_FILIAL")).agg(
+    return rows.groupBy(*keys, F.col("nomeempresa").alias("TEXTO_FILIAL")).agg(
         F.min("dt_movimento").alias("DATA_DATAINICIAL"),
         F.max("dt_movimento").alias("DATA_DATAFINAL"),
         F.sum(F.col("sinal") * rounded).alias("total"),
@@ -194,9 +208,25 @@ def summarize(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("vlrconvenio").alias("convenio"),
         F.sum(F.coalesce(F.col("vcred"), F.lit(0))).alias("credito"),
     )
+
+
+SUMS = ("total", "transf", "qtd_transf", "qtd", "dinheiro", "cheque", "receber", "cartao", "convenio", "credito")
+
+
+def merged_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums of several days or months added up per ``keys`` + branch name."""
+    return sums.groupBy(*keys, "TEXTO_FILIAL").agg(
+        F.min("DATA_DATAINICIAL").alias("DATA_DATAINICIAL"),
+        F.max("DATA_DATAFINAL").alias("DATA_DATAFINAL"),
+        *(F.sum(name).alias(name) for name in SUMS),
+    )
+
+
+def summary_of(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fifteen summary columns, rounded, from their sums."""
     net_value = round2(F.col("total") - F.col("transf"))
     net_count = F.col("qtd") - F.col("qtd_transf")
-    return grouped.select(
+    return sums.select(
         *keys,
         "TEXTO_FILIAL",
         round2("total").alias("VALOR_TOTALVENDAS"),
@@ -216,6 +246,11 @@ def summarize(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def summarize(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fifteen summary columns per ``keys`` + branch name, from settled sale rows."""
+    return summary_of(summary_sums(rows, keys), keys)
+
+
 def sales_summary_all_branches(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
     """The sales summary for every tax ID in one job: one row per (cgc, branch name)."""
     rows = settled_sales(t, start, end, branches(t.filiais))
@@ -225,7 +260,7 @@ def sales_summary_all_branches(t: Tables, start: DateLike, end: DateLike) -> Dat
 def sales_summary(t: Tables, tax_id: str, start: DateLike, end: DateLike) -> DataFrame:
     """The sales summary of one tax ID and invoice period: one row per branch name."""
     t = for_tax_id(t, tax_id)
-    rows = settled_sales(t, start, end, branches(t.filiais, tax_id))
+    rows = settled_sales(t, start, end, branches(t.filiais, tax_id), few_orders=True)
     return summarize(rows, ["cgc"]).drop("cgc")
 
 

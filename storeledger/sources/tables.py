@@ -14,13 +14,28 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose columns were found to be as declared, by application and path.  Looking costs
+# several times as much as opening a table, and a report opens up to eight.
+_AS_DECLARED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One business table with its declared columns; a missing one is an error, not NULL."""
-    found = spark.read.parquet(table_path(source, name))
-    missing = [field.name for field in SCHEMAS[name] if field.name not in found.columns]
-    if missing:
-        raise ValueError(f"{table_path(source, name)} lacks the columns {', '.join(missing)}")
-    return found.select([found[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[name]])
+    """One business table with its declared columns; a missing one is an error, not NULL.
+
+    The columns are checked, in one file's footer, when an application first opens the table.
+    """
+    path = table_path(source, name)
+    table = (spark.sparkContext.applicationId, path)
+    if table not in _AS_DECLARED:
+        found = spark.read.parquet(path)
+        types = {field.name: field.dataType for field in found.schema}
+        missing = [field.name for field in SCHEMAS[name] if field.name not in types]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        if any(types[field.name] != field.dataType for field in SCHEMAS[name]):
+            return found.select([found[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[name]])
+        _AS_DECLARED.add(table)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

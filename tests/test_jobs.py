@@ -6,7 +6,7 @@ import os
 import pytest
 
 from storeledger import jobs
-from storeledger.plans import expenses, sales
+from storeledger.plans import expenses, refresh, sales
 from storeledger.sources.tables import load_tables
 
 
@@ -57,17 +57,29 @@ def test_a_missing_column_is_an_error(spark, data_dir, scratch):
         load_tables(spark, scratch)["cdoperc"]
 
 
-def test_a_named_store_is_continued(spark, data_dir, scratch):
-    source = os.path.join(data_dir, "sf0.001")
-    chosen = {jobs.STORE_SETTING: scratch, jobs.START_SETTING: "2024-01-01", jobs.END_SETTING: "2024-01-10"}
-    for key, value in chosen.items():
-        spark.conf.set(key, value)
+def in_two_periods(spark, source, store, job):
+    """A job's rows for 1-10 and for 11-20 January with one named store."""
+    spark.conf.set(jobs.STORE_SETTING, store)
+    found = []
     try:
-        first = jobs.daily_sales_summary(spark, source).collect()
-        spark.conf.set(jobs.START_SETTING, "2024-01-11")
-        spark.conf.set(jobs.END_SETTING, "2024-01-20")
-        both = jobs.daily_sales_summary(spark, source).collect()
+        for start, end in (("2024-01-01", "2024-01-10"), ("2024-01-11", "2024-01-20")):
+            spark.conf.set(jobs.START_SETTING, start)
+            spark.conf.set(jobs.END_SETTING, end)
+            found.append(sorted(getattr(jobs, job)(spark, source).collect()))
     finally:
-        for key in chosen:
+        for key in (jobs.STORE_SETTING, jobs.START_SETTING, jobs.END_SETTING):
             spark.conf.unset(key)
-    assert first and len(both) > len(first) and set(first) <= set(both)
+    return found
+
+
+@pytest.mark.parametrize("job", ["daily_sales_summary", "daily_summary_backfill", "streaming_daily_sales"])
+def test_a_named_store_gives_the_period_asked_for(spark, data_dir, scratch, job):
+    source = os.path.join(data_dir, "sf0.001")
+    first, second = in_two_periods(spark, source, scratch, job)
+    t = load_tables(spark, source)
+    for rows, period in ((first, ("2024-01-01", "2024-01-10")), (second, ("2024-01-11", "2024-01-20"))):
+        fresh = sales.daily_sales_summary(t, *period).select("cgc", "dia", *sales.SUMMARY_COLUMNS)
+        assert rows and rows == sorted(fresh.collect())
+    if job == "daily_sales_summary":
+        stored = refresh.stored_days(spark, f"{scratch}/{job}").select("cgc", "dia", *sales.SUMMARY_COLUMNS)
+        assert sorted(stored.collect()) == sorted(first + second)

@@ -58,18 +58,18 @@ def test_cached_lookup_reads_storage_on_a_hit(spark, t, scratch):
 def test_backfill_resumes_without_duplicates(spark, t, scratch):
     start, end = dt.date(2023, 1, 1), dt.date(2023, 4, 30)
     target = f"{scratch}/backfill"
-    # A first run that stopped after two months: only those are done and recorded.
-    chunks = refresh.month_chunks(t, start, end)
-    for chunk_start, chunk_end in chunks[:2]:
-        refresh.store_daily_summary(t, chunk_start, chunk_end, f"{target}/dias")
-        spark.createDataFrame([(chunk_start, chunk_end)], refresh.PROGRESS_SCHEMA).write.mode("append").parquet(f"{target}/concluidos")
-    # A month that was written but not recorded is redone, not duplicated.
-    refresh.store_daily_summary(t, *chunks[2], f"{target}/dias")
-    result = refresh.backfill_daily_summary(t, start, end, target)
-    again = refresh.backfill_daily_summary(t, start, end, target)
+    # A run that stopped after two months, and one that was cut off before its commit.
+    refresh.backfill_daily_summary(t, start, "2023-02-28", target)
+    committed = refresh.committed_requests(spark, target, refresh.daily_store_schema(), refresh.DAY_KEYS).collect()
+    stopped = refresh.store_schema(sales.SUMMARY_SCHEMA, [])
+    spark.createDataFrame([], stopped).write.parquet(f"{target}/versao=123")
+    result = refresh.backfill_daily_summary(t, start, end, target, days_per_run=20)
+    again = refresh.backfill_daily_summary(t, dt.date(2023, 1, 15), end, target)
+    later = refresh.committed_requests(spark, target, refresh.daily_store_schema(), refresh.DAY_KEYS).collect()
+    assert committed and set(committed) <= set(later)  # finished days have no second version
     expected = sales.daily_sales_summary(t, start, end).select(result.columns)
     assert sorted(result.collect()) == sorted(expected.collect())
-    assert sorted(again.collect()) == sorted(expected.collect())
+    assert sorted(again.collect()) == sorted(expected.where("dia >= '2023-01-15'").collect())
 
 
 def test_daily_store_rerun_replaces_a_day_only(spark, t, scratch):
@@ -123,9 +123,7 @@ def test_uncommitted_rows_stay_invisible_and_nothing_is_deleted(spark, scratch):
     files_before = {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
     # A job that wrote its rows but stopped before committing them.
     stray = spark.createDataFrame([("1", 99)], "cgc string, v int")
-    stray.withColumn("placeholder", F.lit(False)).withColumn(VERSION, F.lit(2**62)).write.mode("append").partitionBy(
-        "cgc", VERSION
-    ).parquet(path)
+    stray.withColumn("placeholder", F.lit(False)).write.parquet(f"{path}/{VERSION}={2**62}")
     schema = store_schema(first.schema, keys)
     assert sorted(read_store(spark, path, schema, keys).collect()) == sorted(first.collect())
     # A later committed write replaces request 1 only, with an empty result.
