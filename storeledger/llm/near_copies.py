@@ -9,7 +9,8 @@ shared weight over the joint weight, is 0.8 or more.
    (an empty class borrows from another); bands of four picks are the keys of buckets.
 3. In every bucket, texts are compared with two chosen members of it; true links are kept.
 4. Where a bucket still holds texts of several linked groups, sketches of the picks are
-   compared in blocks across the groups, and texts with like sketches are compared, too.
+   compared in blocks across the groups, then the texts with like sketches.  Each block returns
+   the links that join its groups, fewer than it has texts.
 5. Linked texts, and exact copies, are one class, named by its smallest document id.
 
 Texts without words are near to nothing, and each is a class of its own.  Rows without an
@@ -134,48 +135,101 @@ def bucket_keys(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.select("node", "text").mapInArrow(keys, "node long, buckets array<long>, sketch binary, weight double")
 
 
-def _alike_across(cell: pa.Table, similarity: float) -> pa.Table:
-    """Pairs that may be similar, of different groups and, unless the cell is one block, blocks."""
-    node, root, block, weight = (cell.column(name).to_numpy() for name in ("node", "root", "block", "weight"))
+def _alike_across(cell: pa.Table, group: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text its later ones in the cell that may be similar and are not in its group.
+
+    ``group`` may change while the pairs are taken.
+    """
+    weight = cell.column("weight").to_numpy()
     sketch = np.frombuffer(b"".join(cell.column("sketch").to_pylist()), np.uint8).reshape(-1, PICKS)
     # Three deviations below the picks that texts of the least similarity share.
     least = PICKS * similarity - 3 * np.sqrt(PICKS * similarity * (1 - similarity))
-    one_block = cell.column("low")[0] == cell.column("high")[0]
-    found = [np.empty((2, 0), np.int64)]
-    for at in range(0, len(node), 32):
+    for at in range(0, len(group), 32):
         part = slice(at, at + 32)
         alike = (sketch[part, None, :] == sketch[None, :, :]).sum(axis=2) >= least
-        alike &= (root[part, None] != root) & (node[part, None] > node)
         # The lighter text is all that two can share.
         alike &= np.minimum(weight[part, None], weight) >= similarity * np.maximum(weight[part, None], weight) - 1e-6
-        if not one_block:
-            alike &= block[part, None] != block
-        a, b = np.nonzero(alike)
-        found.append(np.stack([node[part][a], node[b]]))
-    a, b = np.concatenate(found, axis=1)
+        for i, row in enumerate(alike, at):
+            row[: i + 1] = False
+            others = np.flatnonzero(row & (group != group[i]))
+            if len(others):
+                yield i, others
+
+
+def _meeting(cell: pa.Table, similarity: float) -> pa.Table:
+    """The rows of a cell that may be similar to one of another group, if this is the first bucket they share."""
+    buckets = np.stack(cell.column("buckets").to_numpy())
+    here = cell.column("bucket")[0].as_py()
+    found = np.zeros(len(buckets), bool)
+    for i, others in _alike_across(cell, cell.column("root").to_numpy(), similarity):
+        same = buckets[others] == buckets[i]
+        others = others[buckets[i][same.argmax(axis=1)] == here]
+        found[others] = True
+        found[i] |= len(others) > 0
+    return cell.select(_CELL).filter(pa.array(found))
+
+
+def _joining(cell: pa.Table, weights: np.ndarray, similarity: float) -> pa.Table:
+    """Links between near copies of a cell, as many as it takes to join their groups."""
+    node, group = (cell.column(name).to_numpy() for name in ("node", "root"))
+    group, texts = group.copy(), cell.column("text").combine_chunks()
+    row, key, times, weight = _shingles(texts, weights)
+    order = np.argsort(row, kind="stable")
+    row, times, weight = row[order], times[order], weight[order]
+    shingle = np.unique(key[order], return_inverse=True)[1]
+    first = np.searchsorted(row, np.arange(len(node) + 1))
+    total, own, links = np.bincount(row, times * weight, minlength=len(node)), np.zeros(len(row) + 1, np.int64), []
+    for i, others in _alike_across(cell, group, similarity):
+        mine = slice(first[i], first[i + 1])
+        own[shingle[mine]] = times[mine]
+        sizes = first[others + 1] - first[others]
+        ends = np.cumsum(sizes)
+        place = np.arange(ends[-1]) + np.repeat(first[others] - ends + sizes, sizes)
+        less = np.minimum(own[shingle[place]], times[place]) * weight[place]
+        shared = np.bincount(np.repeat(np.arange(len(others)), sizes), less, minlength=len(others))
+        own[shingle[mine]] = 0
+        for other in others[shared >= similarity * (total[i] + total[others] - shared) - 1e-9]:
+            if group[other] != group[i]:
+                links.append((node[i], node[other]))
+                group[group == group[other]] = group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
 
-def _pairs_across(shared: DataFrame, sketches: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) with like sketches that share a bucket but no group of linked texts."""
+#: What the comparison of whole texts needs of a row.
+_CELL = ["bucket", "low", "high", "node", "root", "sketch", "weight"]
+
+
+def _links_across(
+    docs: DataFrame, shared: DataFrame, keys: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float
+) -> DataFrame:
+    """Links between texts that share a bucket but no group of linked texts.
+
+    Sketches say which texts of a bucket may have a near copy in another group; only their
+    texts are fetched and compared.  A block of a bucket gives fewer links than it has texts.
+    """
     groups = linked_groups(links, "a", "b")
     placed = shared.join(groups, "node", "left").select("bucket", "size", "node", F.coalesce("root", "node").alias("root"))
     several = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
     blocks = F.ceil(F.col("size") / BLOCK)
     cells = (
         placed.join(several.select("bucket"), "bucket")
-        .join(sketches, "node")
+        .join(keys, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .select("bucket", "low", "high", "block", "node", "root", "sketch", "weight")
+        .select(*_CELL, "buckets")
+    )
+    cell = ["bucket", "low", "high"]
+    kinds = "bucket long, low long, high long, node long, root long, sketch binary, weight double"
+    meeting = cells.groupBy(*cell).applyInArrow(lambda rows: _meeting(rows, similarity), kinds).checkpoint()
+    texts = docs.select("node", "text").join(meeting.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    return (
+        meeting.join(texts, "node")
+        .groupBy(*cell)
+        .applyInArrow(lambda rows: _joining(rows, weights, similarity), "a long, b long")
     )
-
-    def alike(cell: pa.Table) -> pa.Table:
-        return _alike_across(cell, similarity)
-
-    return cells.groupBy("bucket", "low", "high").applyInArrow(alike, "a long, b long").distinct()
 
 
 def _similar(pairs: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
@@ -232,8 +286,7 @@ def near_copy_links(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         .checkpoint()
     )
     links = _checked(docs, pairs, weights, similarity)
-    across = _pairs_across(shared, keys.drop("buckets"), links, similarity).checkpoint()
-    return links.unionByName(_checked(docs, across, weights, similarity))
+    return links.unionByName(_links_across(docs, shared, keys, links, weights, similarity).checkpoint())
 
 
 def _checked(docs: DataFrame, pairs: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
