@@ -208,3 +208,26 @@ def test_near_copies_are_found_among_many_texts_with_one_long_passage(spark):
         rows += [(2 * n, f"{passage} {own}"), (2 * n + 1, f"{passage} {own} end{n}")]
     found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.doc_id: row.class_id for row in found} == {n: n - n % 2 for n in range(160)}
+
+
+def test_near_copies_around_a_common_passage(spark):
+    """Every two similar texts end in one class, also where many others share a passage with them."""
+    rng = random.Random(11)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [passage + [f"w{rng.randrange(10**6)}" for _ in range(40)] for _ in range(60)]
+    for i in range(0, 60, 6):  # a near copy of every sixth text
+        changed = list(texts[i])
+        changed[70] = changed[90] = "other"
+        texts.append(changed)
+    found = near_copies.near_copy_classes(docs_of(spark, [" ".join(words) for words in texts])).collect()
+    classes = {row.doc_id: row.class_id for row in found}
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    sets = [shingles(words) for words in texts]
+    for i, one in enumerate(sets):
+        for j in range(i):
+            alike = len(one & sets[j]) / len(one | sets[j])
+            if not 0.7 < alike < 0.9:  # rare words weigh more, so the plain share is only near the measure
+                assert (classes[i] == classes[j]) == (alike >= 0.9), (i, j, alike)
