@@ -391,8 +391,8 @@ def daily_summary_backfill(spark: SparkSession, source: str) -> DataFrame:
 
 
 def every_date(t: Tables) -> Period:
-    """Open ends: files that arrive later may hold any date."""
-    return dt.date.min, dt.date.max
+    """Open ends, of four digits as Spark reads them: files that arrive later may hold any date."""
+    return dt.date(1000, 1, 1), dt.date.max
 
 
 def stream_folder(spark: SparkSession, name: str) -> str:
