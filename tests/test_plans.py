@@ -91,3 +91,13 @@ def test_lines_are_summed_before_they_meet_the_products(spark, t):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     moves = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(codprod#" in line]
     assert any("HashAggregate" in line for line in plan[moves[0] : moves[0] + 3])
+
+
+def test_a_single_summary_sums_only_credits_of_its_orders(t):
+    """Below the sum of credits, movements are cut to the documents of the selected orders."""
+    plan = sales.sales_summary(t, "46812964000127", START, END)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    depth = {i: len(line) - len(line.lstrip(" :+-")) for i, line in enumerate(lines)}
+    total = next(i for i, line in enumerate(lines) if "Aggregate" in line and "documentobaixa" in line and "vcred" in line)
+    below = next((i for i in range(total + 1, len(lines)) if depth[i] <= depth[total]), len(lines))
+    assert any("Join LeftSemi" in line for line in lines[total:below])
