@@ -29,7 +29,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.session import store_path
@@ -124,10 +124,17 @@ def _ranges(entries: list[tuple[str, int, int]]) -> Iterator[bytes]:
 _TEXT, _LONG = pa.string(), pa.int64()
 
 
+def _whole_address(spark: SparkSession, folder: str) -> str:
+    """A folder with the scheme and host of the file system in which Spark finds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = system.makeQualified(path).toString()
+    return found.replace("file:/", "file:///", 1) if not found.startswith("file://") else found
+
+
 def write_archive(pages: DataFrame, least_revisit: int = LEAST_REVISIT) -> CaptureArchive:
     """Write ``pages`` (page_id, url, html) and their index; returns once all is stored."""
-    folder = store_path(pages.sparkSession, f"captures-{uuid.uuid4().hex}")
-    folder = folder if ":/" in folder else f"file://{folder}"
+    folder = _whole_address(pages.sparkSession, store_path(pages.sparkSession, f"captures-{uuid.uuid4().hex}"))
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def opened(kind: str):
