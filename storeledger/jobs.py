@@ -30,11 +30,14 @@ from storeledger.plans import (
     cohorts,
     expenses,
     forecast,
+    payments,
+    product_classes,
     products,
     publish,
     quality,
     refresh,
     registry,
+    repeated_entries,
     returns,
     sales,
     sketches,
@@ -232,6 +235,11 @@ def product_sales_by_month(spark: SparkSession, source: str) -> DataFrame:
     return products.product_sales_by_month(t, *requested_period(t, order_period))
 
 
+def abc_product_classes(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return product_classes.abc_product_classes(t, *requested_period(t, order_period))
+
+
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     return products.approx_top_products(load_tables(spark, source))
 
@@ -296,6 +304,10 @@ def sales_vs_expenses_by_branch(spark: SparkSession, source: str) -> DataFrame:
     return expenses.sales_vs_expenses_by_branch(t, min(start, ledger_start), max(end, ledger_end))
 
 
+def repeated_expense_entries(spark: SparkSession, source: str) -> DataFrame:
+    return repeated_entries.repeated_expense_entries(load_tables(spark, source))
+
+
 def expense_anomaly_detection(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     return anomalies.expense_anomalies(t, *requested_period(t, ledger_period))
@@ -427,6 +439,10 @@ def sales_by_operation(spark: SparkSession, source: str) -> DataFrame:
     return sales.sales_by_operation(t, *requested_period(t, order_period))
 
 
+def reconcile_order_payments(spark: SparkSession, source: str) -> DataFrame:
+    return payments.reconcile_order_payments(load_tables(spark, source))
+
+
 def customer_credit_balance(spark: SparkSession, source: str) -> DataFrame:
     return sales.customer_credit_balance(load_tables(spark, source))
 
@@ -444,11 +460,8 @@ def apply_registry_changes(spark: SparkSession, source: str) -> DataFrame:
     Log rows that are neither a change nor a report request are set aside beside it.
     """
     users, log = (spark.read.parquet(table_path(source, name)) for name in ("usuarios", "solicitacoes"))
-    folder = run_folder(spark, f"users-{uuid.uuid4().hex}")
-    known = F.coalesce(F.col("operacao").isin(*registry.CHANGES, "consultar"), F.lit(False))
-    log.where(~known).write.parquet(f"{folder}/rejected")
-    registry.apply_user_changes(users, log).write.parquet(f"{folder}/users")
-    return spark.read.parquet(f"{folder}/users")
+    changed = registry.apply_user_changes(users, log)
+    return registry.write_changed(changed, log, run_folder(spark, f"users-{uuid.uuid4().hex}"), (registry.REPORT_REQUEST,))
 
 
 # Baskets and publication

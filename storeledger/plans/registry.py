@@ -153,26 +153,38 @@ def requested_reports(log: DataFrame, users: DataFrame, companies: DataFrame, de
 
 
 USER_FIELDS = ["username", "email", "is_admin", "empresas_vinculos"]
+COMPANY_FIELDS = ["nome", "cnpj", "urlapi", "config"]
 CHANGES = ("incluir", "alterar", "excluir")
 
 
 def apply_user_changes(users: DataFrame, log: DataFrame) -> DataFrame:
-    """The user registry after a log of changes, applied in the order of their ``id``.
+    """The user registry after a log of changes by username."""
+    return apply_changes(users, log, "username", USER_FIELDS)
 
-    ``incluir`` appends a record, ``alterar`` replaces the first of its username in place,
-    ``excluir`` removes all of its username; other operations change nothing.  Usernames do
-    not affect each other, so the last deletion of each says which records remain, and only
-    the last replacement after it, and after the first remaining record, has an effect.
 
-    ``users`` has ``posicao`` and the user fields; the result has ``ordem``, from 1 without
+def apply_company_changes(companies: DataFrame, log: DataFrame) -> DataFrame:
+    """The company registry after a log of changes by tax ID."""
+    return apply_changes(companies, log, "cnpj", COMPANY_FIELDS)
+
+
+def apply_changes(records: DataFrame, log: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """A registry after a log of changes, applied in the order of their ``id``.
+
+    ``incluir`` appends a record, ``alterar`` replaces the first with its key in place,
+    ``excluir`` removes all with its key; other operations change nothing.  A NULL key
+    matches no record, but can be appended.  Keys do not affect each other, so the last
+    deletion of each says which records remain, and only the last replacement after it, and
+    after the first remaining record, has an effect.
+
+    ``records`` has ``posicao`` and the fields; the result has ``ordem``, from 1 without
     gaps, instead.
     """
-    change = F.struct(*USER_FIELDS)
-    last = log.groupBy(F.col("username").alias("_nome")).agg(
+    change = F.struct(*fields)
+    last = log.groupBy(F.col(key).alias("_nome")).agg(
         F.max(F.when(F.col("operacao") == "excluir", F.col("id"))).alias("_excluido"),
         F.max(F.when(F.col("operacao") == "alterar", F.struct("id", change.alias("registro")))).alias("_alterado"),
     )
-    stored = users.select(F.lit(0).alias("origem"), F.col("posicao").alias("lugar"), change.alias("registro"))
+    stored = records.select(F.lit(0).alias("origem"), F.col("posicao").alias("lugar"), change.alias("registro"))
     added = log.where("operacao = 'incluir'").select(
         F.lit(1).alias("origem"), F.col("id").alias("lugar"), change.alias("registro")
     )
@@ -180,10 +192,10 @@ def apply_user_changes(users: DataFrame, log: DataFrame) -> DataFrame:
     since = F.when(F.col("origem") == 1, F.col("lugar"))
     remaining = (
         stored.unionByName(added)
-        .join(last, F.col("registro.username") == F.col("_nome"), "left")
+        .join(last, F.col(f"registro.{key}") == F.col("_nome"), "left")
         .where(F.col("_excluido").isNull() | F.coalesce(since > F.col("_excluido"), F.lit(False)))
     )
-    first = F.row_number().over(Window.partitionBy("registro.username").orderBy("origem", "lugar")) == 1
+    first = F.row_number().over(Window.partitionBy(f"registro.{key}").orderBy("origem", "lugar")) == 1
     later = F.col("_alterado").isNotNull()
     for earlier in (F.col("_excluido"), since):
         later = later & (earlier.isNull() | (F.col("_alterado.id") > earlier))
@@ -195,6 +207,17 @@ def apply_user_changes(users: DataFrame, log: DataFrame) -> DataFrame:
     return _numbered(final, ["origem", "lugar"]).select("ordem", "registro.*")
 
 
+def write_changed(changed: DataFrame, log: DataFrame, path: str, ignored: tuple[str, ...] = ()) -> DataFrame:
+    """Writes a changed registry as a new snapshot below ``path`` and reads it back.
+
+    Log rows whose operation is neither a change nor ``ignored`` are set aside beside it.
+    """
+    known = F.coalesce(F.col("operacao").isin(*CHANGES, *ignored), F.lit(False))
+    log.where(~known).write.parquet(f"{path}/rejected")
+    changed.write.parquet(f"{path}/registry")
+    return log.sparkSession.read.parquet(f"{path}/registry")
+
+
 def _numbered(rows: DataFrame, order: list[str], block: int = 100_000) -> DataFrame:
     """``ordem`` from 1 without gaps: counted in blocks of places, so no task sorts all rows."""
     blocks = [order[0], F.floor(F.col(order[1]) / block).alias("_bloco")]
