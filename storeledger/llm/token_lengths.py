@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,6 +26,9 @@ from storeledger.session import shared_dir
 #: How the rank files' vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space too long for the split pattern, whose stack grows with it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 #: Lengths are summed in blocks of so many, so that no task holds all lengths of a group.
 BLOCK = 1024
 
@@ -34,6 +38,27 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def encoding_of(ranks: list[list[bytes]]) -> tiktoken.Encoding:
+    """The encoding of a rank file's (token in base 64, rank) pairs."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in ranks}
+    return tiktoken.Encoding("lengths", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+
+
+def token_count(encoding: tiktoken.Encoding, text: str) -> int:
+    """Encoded length of a whole text, white space of any length included.
+
+    The split pattern makes one piece of all white space but the last character before a
+    word, or of all at the end of the text.  Long pieces are cut out here by the same rule.
+    """
+    count = at = 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        count += len(encoding.encode_ordinary(text[at : space.start()]))
+        count += len(encoding._encode_single_piece(text[space.start() : end]))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:]))
+
+
 def length_histogram(docs: DataFrame, rank_file: str, text: str = "text", group: str = "source") -> DataFrame:
     """Documents per (group, n_tokens), over whole texts.
 
@@ -43,16 +68,11 @@ def length_histogram(docs: DataFrame, rank_file: str, text: str = "text", group:
         ranks = [line.split() for line in lines if line.strip()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding(
-            "lengths",
-            pat_str=SPLIT_PATTERN,
-            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in ranks},
-            special_tokens={},
-        )
+        encoding = encoding_of(ranks)
         for batch in batches:
             seen: Counter = Counter()
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                seen[name, len(encoding.encode_ordinary(value.as_py() or ""))] += 1
+                seen[name, token_count(encoding, value.as_py() or "")] += 1
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([name for name, _ in seen], pa.string()),

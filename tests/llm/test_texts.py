@@ -51,6 +51,18 @@ def test_length_totals_match_direct_sums(spark):
     assert token_lengths.context_totals(token_lengths.length_histogram(table(spark, []), rank_file)).count() == 0
 
 
+def test_long_white_space_is_counted_like_short(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        encoding = token_lengths.encoding_of([line.split() for line in lines if line.strip()])
+    long = " \n" * 600_000
+    assert token_lengths.token_count(encoding, f"a{long}b") > token_lengths.token_count(encoding, "a b")
+    monkeypatch.setattr(token_lengths, "LONG_SPACE", re.compile(token_lengths.LONG_SPACE.pattern.replace("10000", "2")))
+    rng = np.random.default_rng(3)
+    for _ in range(2000):
+        text = "".join(rng.choice([" ", " ", "\n", "\t", "\u3000", "\x1c", "a", "'s", "7", "!", "é"], 12))
+        assert token_lengths.token_count(encoding, text) == len(encoding.encode_ordinary(text))
+
+
 def test_measures_match_direct_counts(spark):
     texts = [*ODD, "p q r s p q r", "# b $ c #\n# b $ c #", " ".join(f"w{i}" for i in range(60))]
     found = adaptive_rules.with_verdicts(adaptive_rules.text_measures(table(spark, texts)))
