@@ -7,7 +7,7 @@ lies more than ``threshold`` standard deviations from that mean; a history of (n
 amounts counts as if it deviated by 1% of its mean.  Entries whose account has fewer than
 ``min_history`` earlier entries cannot be judged: they are listed as such, not left out.
 
-The history is built from per-month partial sums (count, sum, sum of squares) and a
+The history is built from per-month figures (count, mean, variance) and a
 running window over months, so an account with a very large share of the entries is
 reduced to one row per month before any window or join sees it.
 """
@@ -48,19 +48,26 @@ def expense_entries(t: Tables, start: DateLike, end: DateLike) -> DataFrame:
 def monthly_history(entries: DataFrame) -> DataFrame:
     """Per (group, month): count, mean and deviation of all entries of earlier months."""
     monthly = entries.groupBy(*GROUP, "mes").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss")
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("media"), F.var_pop("x").alias("variancia")
     )
-    earlier = Window.partitionBy(*GROUP).orderBy("mes").rowsBetween(Window.unboundedPreceding, -1)
+    months = Window.partitionBy(*GROUP).orderBy("mes")
+    earlier = months.rowsBetween(Window.unboundedPreceding, -1)
+    # Distances from the first month's mean stay small, so that their squares keep the digits.
+    monthly = monthly.withColumn("origem", F.first("media").over(months)).withColumn("d", F.col("media") - F.col("origem"))
     history = monthly.select(
         *GROUP,
         "mes",
+        "origem",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_hist"),
-        F.sum("s").over(earlier).alias("s_hist"),
-        F.sum("ss").over(earlier).alias("ss_hist"),
+        F.sum(F.col("n") * F.col("d")).over(earlier).alias("s_hist"),
+        F.sum(F.col("n") * (F.col("variancia") + F.col("d") * F.col("d"))).over(earlier).alias("ss_hist"),
+    )
+    count = F.nullif("n_hist", F.lit(0))
+    shift = F.col("s_hist") / count
+    variance = F.greatest(F.col("ss_hist") / count - shift * shift, F.lit(0.0))
+    return history.select(
+        *GROUP, "mes", "n_hist", (F.col("origem") + shift).alias("media_hist"), F.sqrt(variance).alias("desvio_hist")
     )
-    mean = F.col("s_hist") / F.nullif("n_hist", F.lit(0))
-    variance = F.greatest(F.col("ss_hist") / F.nullif("n_hist", F.lit(0)) - mean * mean, F.lit(0.0))
-    return history.select(*GROUP, "mes", "n_hist", mean.alias("media_hist"), F.sqrt(variance).alias("desvio_hist"))
 
 
 def expense_anomalies(

@@ -25,17 +25,18 @@ from pyspark.sql import functions as F
 from storeledger.sources.schemas import SCHEMAS
 
 BATCH = "lote"
+#: A backlog is worked off in batches of so many files.
+MOST_FILES = 1000
 
 
-def read_fact_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_fact_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int = MOST_FILES) -> DataFrame:
     """A business table as a file stream with its declared schema.
 
     ``<source>/<name>.parquet`` may be one file or a folder that receives new files.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{source.rstrip('/')}/{name}.parquet*")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    # Streams take a single file only by a pattern; this one matches no other name.
+    return reader.parquet(f"{source.rstrip('/')}/{name}.parque[t]")
 
 
 def run_changelog(aggregated: DataFrame, sink: str, checkpoint: str, available_now: bool = True):

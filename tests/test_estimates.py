@@ -110,3 +110,12 @@ def test_anomalies_equal_brute_force(t):
     assert flags(start) == expected
     month = dt.date(2024, 11, 1)
     assert flags(month) == {flag for flag in expected if flag[3] >= month}
+
+
+def test_deviation_of_large_amounts_keeps_its_digits(spark):
+    rows = [("c", "f", "a", dt.date(2024, month, 1), 1e12 + day) for month in (1, 2, 3) for day in range(4)]
+    entries = spark.createDataFrame(rows, "cgc string, FILIAL string, CONTACX string, mes date, x double")
+    history = {row.mes.month: row for row in anomalies.monthly_history(entries).collect()}
+    assert history[1].n_hist == 0 and history[1].media_hist is None
+    assert (history[3].n_hist, history[3].media_hist) == (8, 1e12 + 1.5)
+    assert history[3].desvio_hist == pytest.approx(math.sqrt(1.25))

@@ -31,6 +31,7 @@ def test_daily_sales_stream_restarts_without_loss_or_double_count(spark, source,
     start, end = jobs.order_period(t)
     landing = f"{scratch}/landing"
     _split_into_files(spark, source, "encefat", landing, 2)
+    spark.read.parquet(f"{landing}/encefat.parquet").write.parquet(f"{landing}/encefat.parquet.old")  # no part of the table
     sink, checkpoint = f"{scratch}/sink", f"{scratch}/checkpoint"
     reports.daily_sales(t, landing, start, end, sink, checkpoint)
     # More files arrive (late settlements among them); the query restarts from its checkpoint.
