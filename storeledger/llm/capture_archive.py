@@ -20,10 +20,11 @@ import hashlib
 import re
 import uuid
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 from itertools import groupby
 from urllib.parse import urlsplit
 
@@ -37,6 +38,8 @@ from storeledger.session import store_path
 #: Payloads of so many bytes or more are stored once.
 LEAST_REVISIT = 0
 BLOCK_ENTRIES = 2048
+#: The part of the block directory that travels to the tasks at a time.
+DIRECTORY_BYTES = 32 << 20
 _GZIP = 16 + zlib.MAX_WBITS
 _ENTRY = "url_key string, page_id long, file string, start long, length long"
 _CAPTURE = (
@@ -205,30 +208,73 @@ def write_archive(pages: DataFrame, least_revisit: int = LEAST_REVISIT) -> Captu
     return CaptureArchive(folder, blocks.checkpoint())
 
 
-def _block_entries(blocks: DataFrame, wanted: list[str] | None = None) -> DataFrame:
-    """Entries of index blocks: all, or those with one of the wanted keys."""
+def _block(file: str, start: int, length: int) -> pa.RecordBatch:
+    """The entries of one index block."""
+    with pa.ipc.open_stream(zlib.decompress(next(_ranges([(file, start, length)])), _GZIP)) as stream:
+        return stream.read_next_batch()
 
+
+def _all_entries(blocks: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = list(zip(*(batch.column(x).to_pylist() for x in ("file", "start", "length")), strict=True))
-            for data in _ranges(places):
-                with pa.ipc.open_stream(zlib.decompress(data, _GZIP)) as stream:
-                    block = stream.read_next_batch()
-                if wanted is None:
-                    yield block
-                    continue
-                keys = block.column("url_key").to_pylist()
-                for key in wanted:
-                    first = bisect_left(keys, key)
-                    last = first
-                    while last < len(keys) and keys[last] == key:
-                        last += 1
-                    yield block.slice(first, last - first)
+            for place in zip(*(batch.column(x).to_pylist() for x in ("file", "start", "length")), strict=True):
+                yield _block(*place)
 
     return blocks.mapInArrow(read, _ENTRY)
 
 
+def _wanted_blocks(keys: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each key with the index blocks whose range holds it, found by bisecting the directory.
+
+    The directory travels to the tasks; one that is larger than DIRECTORY_BYTES travels in parts.
+    """
+    size = F.octet_length("first_key") + F.octet_length("last_key") + F.octet_length("file") + 16
+    parts = (directory.agg(F.sum(size)).first()[0] or 0) // DIRECTORY_BYTES + 1
+
+    def found_in(number: int) -> DataFrame:
+        part = directory.where(F.pmod(F.xxhash64("file", "start"), F.lit(parts)) == number)
+        shared = keys.sparkSession.sparkContext.broadcast(part.orderBy("first_key", "last_key").toArrow().to_pydict())
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = shared.value
+            for batch in batches:
+                rows = []
+                for key in batch.column(0).to_pylist():
+                    # Neighbours may share a key, so both ends of the ranges are in order.
+                    for i in range(bisect_left(blocks["last_key"], key), bisect_right(blocks["first_key"], key)):
+                        rows.append((key, blocks["file"][i], blocks["start"][i], blocks["length"][i]))
+                yield _as_batch(rows, ["wanted", "file", "start", "length"], [_TEXT, _TEXT, _LONG, _LONG])
+
+        return keys.mapInArrow(locate, "wanted string, file string, start long, length long")
+
+    return reduce(DataFrame.unionAll, map(found_in, range(parts)))
+
+
+def _wanted_entries(wanted: DataFrame) -> DataFrame:
+    """The entries with the wanted keys, found by bisecting each key's blocks.
+
+    Rows come sorted by block, so a task reads each of its blocks once; a block that very many
+    keys fall into is read by several tasks.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, block, keys = None, None, []
+        for batch in batches:
+            rows = zip(*(batch.column(x).to_pylist() for x in ("file", "start", "length", "wanted")), strict=True)
+            for at, group in groupby(rows, key=lambda row: row[:3]):
+                if at != place:
+                    place, block = at, _block(*at)
+                    keys = block.column("url_key").to_pylist()
+                found = [i for *_, key in group for i in range(bisect_left(keys, key), bisect_right(keys, key))]
+                yield block.take(pa.array(found, _LONG))
+
+    order = ["file", "start", "wanted"]
+    return wanted.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(search, _ENTRY)
+
+
 def _captures(entries: DataFrame) -> DataFrame:
+    """The records of some entries, read in archive order."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [_LONG, _TEXT, _LONG, _TEXT, _TEXT, _LONG, _TEXT]
         for batch in batches:
@@ -237,19 +283,26 @@ def _captures(entries: DataFrame) -> DataFrame:
                 rows = [_parsed(data) for data in _ranges(places[at : at + 256])]
                 yield _as_batch(rows, [x.split()[0] for x in _CAPTURE.split(", ")], kinds)
 
-    return entries.mapInArrow(read, _CAPTURE)
+    in_order = entries.repartitionByRange("file", "start").sortWithinPartitions("file", "start")
+    return in_order.mapInArrow(read, _CAPTURE)
 
 
 def read_archive(archive: CaptureArchive) -> DataFrame:
-    """Every capture of the archive, found through its index and read in archive order."""
-    entries = _block_entries(archive.directory)
-    return _captures(entries.repartitionByRange("file", "start").sortWithinPartitions("file", "start"))
-
-
-def find_captures(archive: CaptureArchive, urls: list[str]) -> DataFrame:
-    """The captures of some URLs; only the blocks that can hold them are read."""
-    keys = sorted({url_key(url) for url in urls})
-    within = F.lit(False)
-    for key in keys:
-        within = within | ((F.col("first_key") <= key) & (F.col("last_key") >= key))
-    return _captures(_block_entries(archive.directory.where(within), keys))
+    """Every capture of the archive."""
+    return _captures(_all_entries(archive.directory))
+
+
+def find_captures(archive: CaptureArchive, urls: DataFrame) -> DataFrame:
+    """The captures of the URLs in ``urls.url``, each once; only blocks and records asked for are read.
+
+    URLs that the archive does not have give no row.  A missing URL asks for the captures
+    without one.
+    """
+
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.array(map(url_key, batch.column(0).to_pylist()), _TEXT)
+            yield pa.RecordBatch.from_arrays([keys], names=["key"])
+
+    keys = urls.select("url").mapInArrow(keys_of, "key string").distinct()
+    return _captures(_wanted_entries(_wanted_blocks(keys, archive.directory)))

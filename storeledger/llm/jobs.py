@@ -13,7 +13,7 @@ from storeledger.llm import phrase_leaks as leaks
 from storeledger.llm import severity, token_lengths
 from storeledger.llm.adaptive_rules import text_measures, with_verdicts
 from storeledger.llm.byte_shards import byte_shards
-from storeledger.llm.capture_archive import read_archive, write_archive
+from storeledger.llm.capture_archive import find_captures, write_archive
 from storeledger.llm.domain_mix import Mix, fit_mix, measured, with_rates
 from storeledger.llm.near_copies import near_copy_classes
 from storeledger.llm.ngram_filter import score_texts
@@ -98,8 +98,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page written to a capture archive and read back from it."""
-    return read_archive(write_archive(_table(spark, folder, "pages"))).select(
+    """Every page written to a capture archive, then looked up there by its URL."""
+    pages = _table(spark, folder, "pages")
+    return find_captures(write_archive(pages), pages).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

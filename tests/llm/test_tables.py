@@ -194,10 +194,24 @@ def test_archive_round_trip(spark):
         original = {1: 5, 3: 5, 8: 9}.get(page_id)
         assert (row.record_type, row.refers_to) == (("revisit", original) if original else ("response", None))
         assert original or row.payload == (html or "")
-    found = capture_archive.find_captures(archive, ["http://x.example/b", "http://none.example/"]).collect()
-    assert [row.page_id for row in found] == [5]
+    urls = spark.createDataFrame([("http://x.example/b",), ("http://none.example/",), ("http://x.example/b",), (None,)], "url string")
+    assert sorted(row.page_id for row in capture_archive.find_captures(archive, urls).collect()) == [3, 5]
     empty = capture_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"))
-    assert capture_archive.read_archive(empty).count() == 0
+    assert capture_archive.read_archive(empty).count() == capture_archive.find_captures(empty, urls).count() == 0
+
+
+def test_captures_are_found_across_blocks(spark, monkeypatch):
+    # Made-up pages; a third of them share one URL, which then fills several blocks.
+    monkeypatch.setattr(capture_archive, "BLOCK_ENTRIES", 7)
+    urls = [f"http://h{i % 5}.example/{i // 2}" if i % 3 else "http://hot.example/" for i in range(300)]
+    pages = spark.createDataFrame([(i, url, f"page {i}" * (5000 if i == 9 else 1), "x") for i, url in enumerate(urls)], "page_id long, url string, html string, file string")
+    archive = capture_archive.write_archive(pages)
+    for most in (1 << 20, 500):
+        monkeypatch.setattr(capture_archive, "DIRECTORY_BYTES", most)
+        for wanted in (set(urls), set(urls[:40:3]), set(urls[1:90:4])):
+            asked = spark.createDataFrame([(url,) for url in [*wanted, "http://h1.example/none"]], "url string")
+            found = sorted((row.page_id, row.url) for row in capture_archive.find_captures(archive, asked).collect())
+            assert found == [(i, url) for i, url in enumerate(urls) if url in wanted]
 
 
 def test_near_copies_are_found_among_many_texts_with_one_long_passage(spark):
