@@ -5,8 +5,8 @@ bytes are counted per leading bits of the places; the range around each wanted b
 then counted again with eight bits more, until the boundary is within tolerance or parts
 single places.  Only then do rows move, once, to the range they belong to.
 
-Rows that agree in the first ordering column lie side by side; a group larger than a shard
-runs over into the next.  Null sizes count as 0, nulls in ordering columns are values like
+Rows that agree in the first ordering column lie side by side; a group at a boundary runs over
+into the next shard.  Null sizes count as 0, nulls in ordering columns are values like
 any other, and an empty table has no shards.  Shards are larger or smaller than the mean by
 no more than the tolerance or the bytes of one place.
 """
