@@ -93,6 +93,13 @@ def test_lines_are_summed_before_they_meet_the_products(spark, t):
     assert any("HashAggregate" in line for line in plan[moves[0] : moves[0] + 3])
 
 
+def test_product_reports_add_up_lines_once_and_by_number(t):
+    """A task holds one set of sums, whose keys are numbers and dates, never names."""
+    plan = products.product_sales_by_month(t, START, END)._jdf.queryExecution().optimizedPlan().toString()
+    sums = [line for line in plan.splitlines() if "Aggregate [" in line and "sum(" in line]
+    assert len(sums) == 1 and "nomeempresa" not in sums[0] and "descricao" not in sums[0]
+
+
 def test_a_single_summary_sums_only_credits_of_its_orders(t):
     """Below the sum of credits, movements are cut to the documents of the selected orders."""
     plan = sales.sales_summary(t, "46812964000127", START, END)._jdf.queryExecution().optimizedPlan().toString()
