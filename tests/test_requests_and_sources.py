@@ -62,6 +62,21 @@ def test_each_request_equals_its_single_reports(spark, t):
             assert multiset(built[name].where(mine).select(expected.columns).collect()) == multiset(expected.collect())
 
 
+def test_only_best_sellers_of_a_request_are_moved(spark, t, monkeypatch):
+    taxes = [row.cgc for row in branches(t.filiais).select("cgc").distinct().collect()]
+    asked = [(tax, day("2023-01-15"), day(end)) for tax in taxes for end in ("2023-01-15", "2023-03-02", "2024-06-30")]
+    requests = spark.createDataFrame(asked, "cgc string, inicio date, fim date")
+    expected = multiset(periods.reports_for_requests(t, requests)["produtos"]().collect())
+    monkeypatch.setattr(periods, "TASK_SUMS", 1000)
+    monkeypatch.setattr(periods, "SENT_PIECES", 400)
+    report = periods.reports_for_requests(t, requests)["produtos"]()
+    plan = report._jdf.queryExecution().executedPlan().toString().splitlines()
+    cut = max(i for i, line in enumerate(plan) if "WindowGroupLimit" in line)
+    met = next(i for i, line in enumerate(plan) if "BroadcastHashJoin" in line and "grao#" in line)
+    assert cut < met and not any("Exchange" in line for line in plan[cut:met])
+    assert expected and multiset(report.collect()) == expected
+
+
 def test_logged_requests_are_answered_once(spark, t, data_dir, scratch, monkeypatch):
     # The requests, users and companies are made up for this test.
     tax = jobs.default_tax_id(t)
